@@ -40,6 +40,9 @@ def ingested_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_and_read(read_listings(spark, data_dir), table_path(spark, data_dir, "listings"))
 
 
+LISTINGS_INGEST_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM ingested"
+
+
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts: the input of every summary, trend and the recommender."""
     return cleaned_adverts(spark, data_dir)
@@ -80,6 +83,9 @@ def deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.write_and_read(unique, table_path(spark, data_dir, "unique_listings"))
 
 
+DEDUPE_LISTINGS_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT DISTINCT ON (listing_id) * FROM ingested"
+
+
 def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts as JSON records (nulls kept), also written as JSON lines.
 

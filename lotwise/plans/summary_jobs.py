@@ -301,11 +301,74 @@ def trend_by_every_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trend_all_dimensions(trend_view(spark, data_dir))
 
 
+# The trend view in long form: one row per (dimension, value) cell of each advert.
+_DIMENSION_CELLS_SQL = """cells AS (
+  SELECT 'year' AS dimension, NULL::VARCHAR AS key_text, CAST(year AS DOUBLE) AS key_num, price FROM cleaned_c WHERE year IS NOT NULL AND year BETWEEN 2000 AND 2021
+  UNION ALL SELECT 'state', state, NULL::DOUBLE, price FROM cleaned_c WHERE state IS NOT NULL
+  UNION ALL SELECT 'manufacturer', manufacturer, NULL::DOUBLE, price FROM cleaned_c WHERE manufacturer IS NOT NULL
+  UNION ALL SELECT 'model', model, NULL::DOUBLE, price FROM cleaned_c WHERE model IS NOT NULL
+  UNION ALL SELECT 'condition', condition, NULL::DOUBLE, price FROM cleaned_c WHERE condition IS NOT NULL
+  UNION ALL SELECT 'odometer' AS dimension, NULL::VARCHAR AS key_text, CAST(odometer AS DOUBLE) AS key_num, price FROM cleaned_c WHERE odometer IS NOT NULL
+  UNION ALL SELECT 'fuel', fuel, NULL::DOUBLE, price FROM cleaned_c WHERE fuel IS NOT NULL
+  UNION ALL SELECT 'size', size, NULL::DOUBLE, price FROM cleaned_c WHERE size IS NOT NULL
+  UNION ALL SELECT 'type', type, NULL::DOUBLE, price FROM cleaned_c WHERE type IS NOT NULL
+  UNION ALL SELECT 'cylinders', cylinders, NULL::DOUBLE, price FROM cleaned_c WHERE cylinders IS NOT NULL
+  UNION ALL SELECT 'drive', drive, NULL::DOUBLE, price FROM cleaned_c WHERE drive IS NOT NULL
+  UNION ALL SELECT 'transmission', transmission, NULL::DOUBLE, price FROM cleaned_c WHERE transmission IS NOT NULL
+  UNION ALL SELECT 'paint_color', paint_color, NULL::DOUBLE, price FROM cleaned_c WHERE paint_color IS NOT NULL
+  UNION ALL SELECT 'price_range', price_range, NULL::DOUBLE, price FROM cleaned_c WHERE price_range IS NOT NULL
+  UNION ALL SELECT 'year_range', year_range, NULL::DOUBLE, price FROM cleaned_c WHERE year_range IS NOT NULL
+  UNION ALL SELECT 'odometer_range', odometer_range, NULL::DOUBLE, price FROM cleaned_c WHERE odometer_range IS NOT NULL)"""
+
+TREND_ALL_DIMENSIONS_SQL = (
+    _W
+    + ", "
+    + _DIMENSION_CELLS_SQL
+    + """
+SELECT dimension, key_text, key_num, count(*) AS listing_count, avg(price) AS price,
+       stddev_pop(price) AS price_std
+FROM cells GROUP BY dimension, key_text, key_num"""
+)
+
+
 def count_bars_by_every_dimension(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Bar data (top ``k`` plus ``other``) for every dashboard dimension."""
     return trends.count_bars_all_dimensions(trend_view(spark, data_dir), k=k)
 
 
+COUNT_BARS_ALL_DIMENSIONS_SQL = (
+    _W
+    + """, cells AS (
+  SELECT 'year' AS dimension, NULL::VARCHAR AS key_text, CAST(year AS DOUBLE) AS key_num, price FROM cleaned_c WHERE year IS NOT NULL
+  UNION ALL SELECT 'state', state, NULL::DOUBLE, price FROM cleaned_c WHERE state IS NOT NULL
+  UNION ALL SELECT 'manufacturer', manufacturer, NULL::DOUBLE, price FROM cleaned_c WHERE manufacturer IS NOT NULL
+  UNION ALL SELECT 'model', model, NULL::DOUBLE, price FROM cleaned_c WHERE model IS NOT NULL
+  UNION ALL SELECT 'condition', condition, NULL::DOUBLE, price FROM cleaned_c WHERE condition IS NOT NULL
+  UNION ALL SELECT 'odometer' AS dimension, NULL::VARCHAR AS key_text, CAST(odometer AS DOUBLE) AS key_num, price FROM cleaned_c WHERE odometer IS NOT NULL
+  UNION ALL SELECT 'fuel', fuel, NULL::DOUBLE, price FROM cleaned_c WHERE fuel IS NOT NULL
+  UNION ALL SELECT 'size', size, NULL::DOUBLE, price FROM cleaned_c WHERE size IS NOT NULL
+  UNION ALL SELECT 'type', type, NULL::DOUBLE, price FROM cleaned_c WHERE type IS NOT NULL
+  UNION ALL SELECT 'cylinders', cylinders, NULL::DOUBLE, price FROM cleaned_c WHERE cylinders IS NOT NULL
+  UNION ALL SELECT 'drive', drive, NULL::DOUBLE, price FROM cleaned_c WHERE drive IS NOT NULL
+  UNION ALL SELECT 'transmission', transmission, NULL::DOUBLE, price FROM cleaned_c WHERE transmission IS NOT NULL
+  UNION ALL SELECT 'paint_color', paint_color, NULL::DOUBLE, price FROM cleaned_c WHERE paint_color IS NOT NULL
+  UNION ALL SELECT 'price_range', price_range, NULL::DOUBLE, price FROM cleaned_c WHERE price_range IS NOT NULL
+  UNION ALL SELECT 'year_range', year_range, NULL::DOUBLE, price FROM cleaned_c WHERE year_range IS NOT NULL
+  UNION ALL SELECT 'odometer_range', odometer_range, NULL::DOUBLE, price FROM cleaned_c WHERE odometer_range IS NOT NULL),
+counts AS (SELECT dimension, key_text, key_num, count(*) AS n FROM cells GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY dimension ORDER BY n DESC, key_num, key_text) AS rn
+           FROM counts),
+bars AS (
+  SELECT dimension, key_text, key_num, false AS is_other, n, rn FROM ranked WHERE rn <= 15
+  UNION ALL
+  SELECT dimension, NULL, NULL, true, sum(n), NULL FROM ranked WHERE rn > 15 GROUP BY dimension)
+SELECT dimension,
+       CAST(row_number() OVER (PARTITION BY dimension ORDER BY is_other DESC, rn DESC) AS INTEGER) AS position,
+       key_text, key_num, is_other, CAST(n AS BIGINT) AS listing_count
+FROM bars"""
+)
+
+
 def monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts and mean price per UTC posting month."""
     return trends.monthly_listing_volume(cleaned_adverts(spark, data_dir))

@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lotwise.functions.missing import apply_missing_rules
 from lotwise.operators import cleaning, recommend
 from lotwise.operators.summaries import COUNT
+from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL
 from lotwise.session import checkpoint_path, path_exists, table_path
 from lotwise.sources.tables import RAW_LISTING_SCHEMA, stream_table
 
@@ -235,3 +236,12 @@ def stream_monthly_volume(
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
+
+
+STREAM_MONTHLY_VOLUME_SQL = (
+    CLEANED_LISTINGS_WITH_SQL
+    + """SELECT posting_year, posting_month,
+       count(*) FILTER (WHERE epoch_us(scraped_at) - epoch_us(posting_date) <= 2592000000000) AS listing_count,
+       count(*) FILTER (WHERE epoch_us(scraped_at) - epoch_us(posting_date) > 2592000000000) AS late_count
+FROM cleaned WHERE posting_date IS NOT NULL GROUP BY posting_year, posting_month"""
+)
