@@ -249,28 +249,24 @@ def market_overview(
             F.when(in_window, F.col("year").cast("string")).alias("key"),
         ),
     )
-    agg = (
-        df.select(F.col("price"), F.inline(panels))
-        .where(F.col("key").isNotNull())
+    cells = df.select(F.col("price"), F.inline(panels), F.lit(1).alias("_weight")).where(
+        F.col("key").isNotNull()
+    )
+    # Every bucket label enters the aggregate once with weight 0, so empty
+    # buckets come out with count 0 and null statistics, from the same scan.
+    labels = spark.createDataFrame(
+        [(s.name, label) for s in (PRICE_BUCKETS, YEAR_BUCKETS) for label in s.labels],
+        "panel string, key string",
+    ).select(F.lit(None).cast("double").alias("price"), "panel", "key", F.lit(0).alias("_weight"))
+    return (
+        cells.unionByName(labels)
         .groupBy("panel", "key")
         .agg(
-            F.count(F.lit(1)).alias(COUNT),
+            F.sum("_weight").cast("long").alias(COUNT),
             F.avg("price").alias("price"),
             F.stddev_pop("price").alias("price_std"),
         )
     )
-    labels = spark.createDataFrame(
-        [(s.name, label) for s in (PRICE_BUCKETS, YEAR_BUCKETS) for label in s.labels],
-        "panel string, key string",
-    )
-    empty = labels.join(agg, ["panel", "key"], "left_anti").select(
-        "panel",
-        "key",
-        F.lit(0).cast("long").alias(COUNT),
-        F.lit(None).cast("double").alias("price"),
-        F.lit(None).cast("double").alias("price_std"),
-    )
-    return agg.unionByName(empty)
 
 
 def heavy_hitters(

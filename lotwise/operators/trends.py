@@ -100,11 +100,23 @@ def approx_group_cardinality(
 ) -> DataFrame:
     """HyperLogLog++ estimate of distinct non-null values per dimension.
 
-    Each estimate uses a fixed-size sketch per task, merged without a
-    shuffle of the values; ``rsd`` is the relative standard deviation.
+    The view is turned into ``(dimension, key)`` cells and one sketch is kept
+    per dimension, so each task holds sixteen fixed-size sketches whatever the
+    data size, and only sketches cross the shuffle.  ``rsd`` is the relative
+    standard deviation of an estimate.
     """
-    counts = view.agg(*[F.approx_count_distinct(F.col(d), rsd).alias(d) for d in dimensions])
-    return _one_row_per_dimension(counts, dimensions, "distinct_count")
+    spark = view.sparkSession
+    cells = dimension_keys(view, dimensions, measure=None).select(
+        "dimension",
+        F.coalesce(F.col("key_text"), F.col("key_num").cast("string")).alias("key"),
+    )
+    # One null cell per dimension keeps a dimension whose values are all null.
+    every = spark.createDataFrame([(d,) for d in dimensions], "dimension string").select(
+        "dimension", F.lit(None).cast("string").alias("key")
+    )
+    return cells.unionByName(every).groupBy("dimension").agg(
+        F.approx_count_distinct("key", rsd).cast("long").alias("distinct_count")
+    )
 
 
 def _one_row_per_dimension(wide: DataFrame, dimensions: Sequence[str], value: str) -> DataFrame:
