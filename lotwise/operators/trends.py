@@ -89,6 +89,29 @@ def price_series(trend_given: DataFrame, key: str) -> DataFrame:
     )
 
 
+def price_series_all_dimensions(
+    view: DataFrame,
+    dimensions: Sequence[str] = tuple(d for d in DIMENSIONS if d != "year"),
+    year_window: tuple[int, int] = YEAR_WINDOW,
+) -> DataFrame:
+    """One year-ordered price curve per value of every dimension, in one job.
+
+    Each advert inside the year window becomes one ``(dimension, key, year)``
+    cell per dimension; the first aggregate (partial per task) gives the mean
+    price per cell, the second folds a key's cells into its curve.  A curve
+    holds at most one point per model year of the window, so no key gathers
+    more than that, however many adverts it has.
+    """
+    rows = view.where(in_year_window(F.col("year"), year_window))
+    cells = dimension_keys(rows, dimensions, measure=("price", "year"))
+    points = cells.groupBy("dimension", "key_text", "key_num", "year").agg(
+        F.avg("price").alias("price"), F.count(F.lit(1)).alias(COUNT)
+    )
+    return points.groupBy("dimension", "key_text", "key_num").agg(
+        F.sort_array(F.collect_list(F.struct("year", "price", COUNT))).alias("points")
+    )
+
+
 def group_cardinality(view: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
     """Exact number of distinct non-null values per dimension, one row each."""
     counts = view.agg(*[F.count_distinct(F.col(d)).alias(d) for d in dimensions])
@@ -130,13 +153,14 @@ def dimension_keys(
     view: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
     year_window: tuple[int, int] | None = None,
-    measure: str | None = "price",
+    measure: str | Sequence[str] | None = "price",
 ) -> DataFrame:
     """Long form of the trend view: one ``(dimension, key_text, key_num)`` per cell.
 
     Numeric dimensions put their value in ``key_num``, text dimensions in
     ``key_text``.  Null cells are dropped; with a ``year_window`` the model
-    years outside it are dropped too.
+    years outside it are dropped too.  ``measure`` names the column (or
+    columns) carried beside each cell.
     """
     cells = []
     for d in dimensions:
@@ -150,7 +174,8 @@ def dimension_keys(
         cells.append(
             F.struct(F.lit(d).alias("dimension"), text.alias("key_text"), num.alias("key_num"))
         )
-    extra = [F.col(measure)] if measure else []
+    measures = [measure] if isinstance(measure, str) else list(measure or ())
+    extra = [F.col(m) for m in measures]
     return (
         view.select(*extra, F.inline(F.array(*cells)))
         .where(F.col("key_text").isNotNull() | F.col("key_num").isNotNull())

@@ -218,6 +218,11 @@ def manufacturer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.price_series(given, "manufacturer")
 
 
+def price_series_by_every_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One year-ordered price curve per value of every dimension but the model year."""
+    return trends.price_series_all_dimensions(trend_view(spark, data_dir))
+
+
 def dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct non-null values of each dashboard dimension."""
     return trends.group_cardinality(trend_view(spark, data_dir))

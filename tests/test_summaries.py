@@ -73,6 +73,31 @@ def test_group_top_n(spark):
     assert rows(out, "rank", "k") == [(1, "b"), (2, "c")]
 
 
+def test_price_series_all_dimensions_matches_per_dimension_series(spark):
+    rows = [
+        (2001, "ford", None, 10.0),
+        (2001, "ford", "red", 30.0),
+        (2003, "ford", "red", 50.0),
+        (1999, "ford", "red", 70.0),  # outside the year window
+        (2003, None, "blue", 5.0),
+        (None, "bmw", "blue", 9.0),  # no model year
+        (2001, "other", "red", 1.0),
+    ]
+    df = spark.createDataFrame(rows, "year int, manufacturer string, paint_color string, price double")
+    dims = ("manufacturer", "paint_color")
+    got = {
+        (r.dimension, r.key_text): [(p.year, p.price) for p in r.points]
+        for r in trends.price_series_all_dimensions(df, dims).collect()
+    }
+    want = {}
+    for d in dims:
+        series = trends.price_series(trends.price_trend_given(df, d), d)
+        for r in series.collect():
+            want[(d, r[d])] = [(p.year, p.price) for p in r.points]
+    assert got == want
+    assert got[("manufacturer", "ford")] == [(2001, 20.0), (2003, 50.0)]
+
+
 def test_population_trend(spark):
     df = spark.createDataFrame([("x", 1.0), ("x", 3.0), ("y", 5.0)], "k string, price double")
     got = {r.k: (r.price, r.price_std) for r in trends.price_trend(df, "k").collect()}
