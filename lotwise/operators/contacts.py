@@ -32,10 +32,9 @@ CALL_FAILURE = "Failure"
 NOT_CALLED = "Not Called"
 
 
-def success_form_inputs(contacts: DataFrame) -> DataFrame:
-    """The seven inputs per contact; a missing input becomes 0, as the form does."""
-    return contacts.select(
-        "customer_id",
+def _form_input_columns() -> list:
+    """The seven form inputs as columns, in the form's order."""
+    return [
         F.coalesce(F.col("nr_employed"), F.lit(0.0)).alias("nr_employed"),
         F.when(F.col("poutcome") == F.lit("success"), 1).otherwise(0).cast("int").alias("poutcome_success"),
         F.coalesce(F.col("emp_var_rate"), F.lit(0.0)).alias("emp_var_rate"),
@@ -46,22 +45,35 @@ def success_form_inputs(contacts: DataFrame) -> DataFrame:
         .otherwise(0)
         .cast("int")
         .alias("job_transformed_no_income"),
-    )
+    ]
 
 
-def success_label(contacts: DataFrame) -> DataFrame:
-    """``customer_id, label``: 1.0 for a successful call, 0.0 for a failed one, else null."""
-    return contacts.select(
-        "customer_id",
+def _label_column():
+    """1.0 for a successful call, 0.0 for a failed one, else null."""
+    return (
         F.when(F.col("is_called") == F.lit(CALL_SUCCESS), F.lit(1.0))
         .when(F.col("is_called") == F.lit(CALL_FAILURE), F.lit(0.0))
-        .alias("label"),
+        .alias("label")
     )
 
 
+def success_form_inputs(contacts: DataFrame) -> DataFrame:
+    """The seven inputs per contact; a missing input becomes 0, as the form does."""
+    return contacts.select("customer_id", *_form_input_columns())
+
+
+def success_label(contacts: DataFrame) -> DataFrame:
+    """``customer_id, label`` per contact."""
+    return contacts.select("customer_id", _label_column())
+
+
 def labelled_inputs(contacts: DataFrame) -> DataFrame:
-    """Form inputs with the call label (null for contacts without a result)."""
-    return success_form_inputs(contacts).join(success_label(contacts), "customer_id")
+    """Form inputs with the call label (null for contacts without a result).
+
+    One projection of each contact row: no join, so repeated customer ids keep
+    one row each and the scan is not shuffled.
+    """
+    return contacts.select("customer_id", *_form_input_columns(), _label_column())
 
 
 def success_pipeline(max_iter: int = 100) -> Pipeline:

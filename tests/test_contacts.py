@@ -45,3 +45,23 @@ def test_model_is_saved_and_reloads(spark, small_dir):
 def test_form_inputs_have_no_nulls(spark, small_dir):
     inputs = contact_jobs.form_inputs(spark, small_dir).toPandas()
     assert not inputs.isna().any().any()
+
+
+def test_repeated_customer_ids_keep_one_row_each(spark):
+    from lotwise.operators import contacts
+
+    # Made-up contacts: the same id twice with different call results, and nulls.
+    rows = [
+        (7, 5099.1, "success", -1.8, 3, -46.2, 1.3, "no_income", "Success"),
+        (7, 5228.1, "failure", 1.4, None, -36.4, 4.9, "income", "Failure"),
+        (8, None, None, None, None, None, None, None, "Not Called"),
+    ]
+    frame = spark.createDataFrame(
+        rows,
+        "customer_id int, nr_employed double, poutcome string, emp_var_rate double, pdays int, "
+        "cons_conf_idx double, euribor3m double, job_transformed string, is_called string",
+    )
+    out = contacts.labelled_inputs(frame).orderBy("customer_id", "nr_employed").toPandas()
+    assert len(out) == 3
+    assert list(out.label.fillna(-1.0)) == [1.0, 0.0, -1.0]
+    assert out[out.customer_id == 8].iloc[0].nr_employed == 0.0
