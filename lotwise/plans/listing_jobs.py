@@ -14,7 +14,7 @@ from lotwise.functions.encoding import SIZE_LEVELS, TITLE_STATUS_LEVELS, ordinal
 from lotwise.operators import browse, cleaning
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, trend_view
 from lotwise.session import table_path
-from lotwise.sources import sinks
+from lotwise.sources import delimited, sinks
 from lotwise.sources.tables import read_listings, read_raw_listings
 
 GRID_COLUMNS = ("listing_id", "manufacturer", "model", "price", "year", "state", "posting_date")
@@ -43,6 +43,17 @@ def ingested_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 LISTINGS_INGEST_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM ingested"
 
 
+def csv_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The advert export written as a CSV interchange copy and read back as adverts.
+
+    The copy is what CSV consumers of the scraper's data receive; reading it
+    through the CSV source gives exactly the ingested adverts.
+    """
+    path = table_path(spark, data_dir, "vehicle_listings_csv")
+    delimited.write_csv_table(read_raw_listings(spark, data_dir), path)
+    return delimited.read_listings_csv(spark, path)
+
+
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts: the input of every summary, trend and the recommender."""
     return cleaned_adverts(spark, data_dir)
