@@ -109,10 +109,13 @@ def top_k_with_other(
     """
     counts = value_counts(df, key)
     top = rank_top(counts, [F.desc(COUNT), F.asc(key)], k)
-    # The kept keys number at most k: a broadcast side with a proven bound.
+    # The remainder is everything minus the kept rows: one global aggregate
+    # over the counts and the negated top-k, with no join and no second scan
+    # (the counts' shuffle is reused by both branches).
     tail = (
-        counts.join(F.broadcast(top.select(key)), key, "left_anti")
-        .agg(F.sum(COUNT).alias(COUNT), F.count(F.lit(1)).alias("tail_values"))
+        counts.select(F.col(COUNT).alias("c"), F.lit(1).alias("v"))
+        .unionByName(top.select((-F.col(COUNT)).alias("c"), F.lit(-1).alias("v")))
+        .agg(F.sum("c").alias(COUNT), F.sum("v").alias("tail_values"))
         .where(F.col("tail_values") > 0)
     )
     key_type = df.schema[key].dataType

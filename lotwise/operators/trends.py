@@ -206,8 +206,9 @@ def count_bars_all_dimensions(
 
     The per-dimension top-k is a ``row_number`` filter, which Spark evaluates
     with a partial per-task limit before the shuffle, so no task ever sorts
-    all distinct values of a dimension.  The remainder is found with an anti
-    join against the kept values (at most ``k`` per dimension, broadcast).
+    all distinct values of a dimension.  The remainder per dimension is its
+    total minus the kept counts, aggregated from the counts and the negated
+    kept rows, so there is no join and the counts are computed once.
     """
     counts = (
         dimension_keys(view, dimensions, None, measure=None)
@@ -219,16 +220,12 @@ def count_bars_all_dimensions(
     )
     kept = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     keys = ["dimension", "key_text", "key_num"]
-    kept_keys = kept.select(*keys)
     tail = (
-        counts.alias("c")
-        .join(
-            F.broadcast(kept_keys).alias("k"),
-            [F.col(f"c.{c}").eqNullSafe(F.col(f"k.{c}")) for c in keys],
-            "left_anti",
-        )
+        counts.select("dimension", F.col(COUNT).alias("c"), F.lit(1).alias("v"))
+        .unionByName(kept.select("dimension", (-F.col(COUNT)).alias("c"), F.lit(-1).alias("v")))
         .groupBy("dimension")
-        .agg(F.sum(COUNT).alias(COUNT))
+        .agg(F.sum("c").alias(COUNT), F.sum("v").alias("tail_values"))
+        .where(F.col("tail_values") > 0)
     )
     bars = kept.select(*keys, F.lit(False).alias("is_other"), COUNT, "rank").unionByName(
         tail.select(
