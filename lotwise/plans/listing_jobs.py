@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.encoding import SIZE_LEVELS, TITLE_STATUS_LEVELS, ordinal_code
-from lotwise.operators import browse, cleaning
+from lotwise.operators import browse, cleaning, trends
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, trend_view
 from lotwise.session import table_path
 from lotwise.sources import delimited, sinks
@@ -62,6 +62,18 @@ def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEANED_LISTINGS_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM cleaned"
 
 
+def year_window_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned adverts of model years 2000 to 2021, both ends included.
+
+    The window the yearly trends apply; a null model year is outside it.  The
+    year bounds reach the Parquet scan as pushed filters.
+    """
+    return cleaned_adverts(spark, data_dir).where(trends.in_year_window(F.col("year")))
+
+
+YEAR_WINDOW_FILTER_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM cleaned WHERE year BETWEEN 2000 AND 2021"
+
+
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts cleaning drops, with the reason, written as a quarantine table."""
     rejects = cleaning.cleaning_rejects(read_listings(spark, data_dir))

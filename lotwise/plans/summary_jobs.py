@@ -301,6 +301,24 @@ ORDER BY listing_count DESC, model LIMIT 15"""
 )
 
 
+def model_slices(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """The ``k`` most listed models plus an ``other`` row summing every other model."""
+    return summaries.top_k_with_other(cleaned_adverts(spark, data_dir), "model", k)
+
+
+TOP_K_WITH_OTHER_SQL = (
+    _W
+    + """, counts AS (SELECT model, count(*) AS listing_count FROM cleaned
+                WHERE model IS NOT NULL GROUP BY model),
+ranked AS (SELECT *, row_number() OVER (ORDER BY listing_count DESC, model) AS rn FROM counts)
+SELECT model, false AS is_other, CAST(listing_count AS BIGINT) AS listing_count,
+       CAST(rn AS INTEGER) AS rank FROM ranked WHERE rn <= 15
+UNION ALL
+SELECT 'other', true, CAST(sum(listing_count) AS BIGINT), CAST(NULL AS INTEGER)
+FROM ranked WHERE rn > 15 HAVING count(*) > 0"""
+)
+
+
 def trend_by_every_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean and population deviation of price per value of all sixteen dimensions."""
     return trends.trend_all_dimensions(trend_view(spark, data_dir))
