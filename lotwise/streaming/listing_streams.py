@@ -103,6 +103,18 @@ def stream_cleaned_listings(
     return _read_batches(spark, clean_path, cleaned_schema(spark))
 
 
+def stream_quarantined_listings(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run the cleaning stream over what is new, then return its quarantine table.
+
+    Both tables come from the same micro-batches, so after the run the
+    quarantine holds exactly the adverts the batch cleaning rejects.
+    """
+    stream_cleaned_listings(spark, data_dir, max_files_per_trigger)
+    return stream_rejected_listings(spark, data_dir)
+
+
 def stream_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantined rejects written by :func:`stream_cleaned_listings`."""
     schema = T.StructType(

@@ -65,3 +65,34 @@ def test_repeated_customer_ids_keep_one_row_each(spark):
     assert len(out) == 3
     assert list(out.label.fillna(-1.0)) == [1.0, 0.0, -1.0]
     assert out[out.customer_id == 8].iloc[0].nr_employed == 0.0
+
+
+def _newton_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
+    """Maximum-likelihood logistic weights (intercept first) by Newton's method."""
+    x = np.column_stack([np.ones(len(features)), features])
+    w = np.zeros(x.shape[1])
+    for _ in range(steps):
+        p = 1.0 / (1.0 + np.exp(-(x @ w)))
+        gradient = x.T @ (labels - p)
+        hessian = (x * (p * (1.0 - p))[:, None]).T @ x
+        step = np.linalg.solve(hessian, gradient)
+        w += step
+        if np.max(np.abs(step)) < 1e-12:
+            break
+    return w
+
+
+def test_success_model_matches_a_direct_likelihood_fit(spark, medium_dir):
+    from lotwise.operators import contacts
+    from lotwise.sources.tables import read_contacts
+
+    terms = contact_jobs.success_model(spark, medium_dir).toPandas()
+    rows = contacts.labelled_inputs(read_contacts(spark, medium_dir)).toPandas()
+    rows = rows[rows.label.notna()]
+    features = rows[list(contacts.FORM_INPUTS)].to_numpy(dtype=float)
+    direct = _newton_logistic(features, rows.label.to_numpy(dtype=float))
+    # Compare predicted log-odds, which stay well defined when inputs are
+    # nearly collinear and single weights are not pinned down.
+    x = np.column_stack([np.ones(len(features)), features])
+    spark_odds = x @ terms.weight.to_numpy()
+    assert np.max(np.abs(spark_odds - x @ direct)) <= 1e-3 * max(1.0, np.max(np.abs(x @ direct)))

@@ -71,6 +71,18 @@ def test_stream_rejects_are_quarantined(spark, small_dir, tmp_path):
     assert_same_rows(rejects, batch)
 
 
+def test_stream_quarantine_resumes_without_repeats(spark, small_dir, tmp_path):
+    data_dir = str(tmp_path / "data")
+    parts = 4
+    _stage(small_dir, data_dir, parts, 0, 2)
+    listing_streams.stream_quarantined_listings(spark, data_dir, max_files_per_trigger=1)
+    _stage(small_dir, data_dir, parts, 2, parts)
+    listing_streams.stream_quarantined_listings(spark, data_dir)
+    again = listing_streams.stream_quarantined_listings(spark, data_dir).toPandas()
+    batch = listing_jobs.rejected_listings(spark, data_dir).toPandas()
+    assert_same_rows(again, batch)
+
+
 def test_revision_stream_equals_batch_merge(spark, small_dir, tmp_path):
     data_dir = str(tmp_path / "data")
     parts = 5
