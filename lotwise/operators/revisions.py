@@ -14,11 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions.buckets import PRICE_BUCKETS, bucket_label
+from lotwise.functions.timeparse import whole_minutes_between
 from lotwise.operators.cleaning import PRICE_CAP, price_rule
 
 # Statuses that take an advert off the market.
 REMOVED_STATUSES = ("sold", "expired", "deleted")
 ACTIVE = "active"
+SOLD = "sold"
 
 STATE_COLUMNS = ("listing_id", "latest", "priced")
 
@@ -124,3 +126,54 @@ def snapshot_view(snapshot: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
 def apply_revisions(cleaned_unique: DataFrame, revisions: DataFrame) -> DataFrame:
     """Batch form of the merge: snapshot of unique cleaned adverts plus the whole feed."""
     return snapshot_view(merge_state(snapshot_base(cleaned_unique), revision_state(revisions)))
+
+
+def first_sale(revisions: DataFrame) -> DataFrame:
+    """Per advert with a ``sold`` change: the time of its earliest one.
+
+    A grouped minimum with a map-side partial step, so an advert with many
+    (or repeated) changes sends one row per task to the shuffle.
+    """
+    return (
+        revisions.where(F.col("status") == F.lit(SOLD))
+        .groupBy("listing_id")
+        .agg(F.min("revised_at").alias("sold_at"))
+    )
+
+
+def time_to_sale(cleaned_unique: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per model: adverts, adverts sold, and how long the sold ones were listed.
+
+    ``cleaned_unique`` holds one row per advert.  An advert is sold when its
+    change feed has a ``sold`` change; its time to sale is the whole minutes
+    (rounded down) from its posting to the earliest such change, null when the
+    posting time is unknown.  ``sold_share`` is sold adverts over adverts of
+    the model.  Both inputs are keyed by ``listing_id`` after their own
+    aggregates, so the join adds no shuffle of its own; the per-model
+    aggregate is partial before its shuffle, so a model holding a large share
+    of the adverts is no hot spot.
+    """
+    adverts = cleaned_unique.where(F.col("model").isNotNull()).select("listing_id", "model", "posting_date")
+    sold = first_sale(revisions)
+    joined = adverts.join(sold, "listing_id", "left")
+    minutes = whole_minutes_between(F.col("posting_date"), F.col("sold_at"))
+    return (
+        joined.groupBy("model")
+        .agg(
+            F.count(F.lit(1)).alias("listing_count"),
+            F.count("sold_at").alias("sold_count"),
+            F.avg(minutes).alias("mean_minutes_to_sale"),
+            F.min(minutes).alias("min_minutes_to_sale"),
+            F.max(minutes).alias("max_minutes_to_sale"),
+        )
+        .withColumn("sold_share", F.col("sold_count") / F.col("listing_count"))
+        .select(
+            "model",
+            "listing_count",
+            "sold_count",
+            "sold_share",
+            "mean_minutes_to_sale",
+            "min_minutes_to_sale",
+            "max_minutes_to_sale",
+        )
+    )

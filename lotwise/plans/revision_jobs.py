@@ -41,6 +41,29 @@ LEFT JOIN (SELECT * FROM priced WHERE rn = 1) p USING (listing_id)
 WHERE l.rn = 1"""
 
 
+def model_time_to_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model: how many adverts sold and how many minutes after posting they did."""
+    unique = dedupe_listings(cleaned_adverts(spark, data_dir))
+    return revisions.time_to_sale(unique, read_revisions(spark, data_dir))
+
+
+TIME_TO_SALE_SQL = (
+    CLEANED_LISTINGS_WITH_SQL
+    + """, adverts AS (SELECT DISTINCT ON (listing_id) listing_id, model, posting_date
+                FROM cleaned WHERE model IS NOT NULL),
+sold AS (SELECT listing_id, min(CAST(revised_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC') AS sold_at
+         FROM listing_revisions WHERE status = 'sold' GROUP BY listing_id),
+joined AS (SELECT a.model, s.sold_at,
+                  CAST(floor(epoch_us(s.sold_at - a.posting_date) / 60000000) AS BIGINT) AS minutes
+           FROM adverts a LEFT JOIN sold s USING (listing_id))
+SELECT model, count(*) AS listing_count, count(sold_at) AS sold_count,
+       count(sold_at) / count(*) AS sold_share,
+       avg(minutes) AS mean_minutes_to_sale, min(minutes) AS min_minutes_to_sale,
+       max(minutes) AS max_minutes_to_sale
+FROM joined GROUP BY model"""
+)
+
+
 def bucket_of(listing_id: F.Column, buckets: int = SNAPSHOT_BUCKETS) -> F.Column:
     """The snapshot bucket of an advert id."""
     return F.pmod(F.xxhash64(listing_id), F.lit(buckets)).cast("int")

@@ -68,3 +68,35 @@ def test_in_place_merge_is_order_independent_and_idempotent(spark, tmp_path):
     merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)), buckets=4)  # replayed
     got = sorted(tuple(r) for r in revisions.snapshot_view(spark.read.parquet(path)).collect())
     assert got == expected
+
+
+def test_time_to_sale_against_brute_force(spark):
+    # Adverts 1000-1005: models m, m, m, n, n and one without a model; all
+    # posted at T0 except 1002, whose posting time is unknown.
+    rows = [
+        {"price": 5000.0, "model": "m", "posting_date": "2024-01-01T00:00:00Z"},
+        {"price": 5000.0, "model": "m", "posting_date": "2024-01-01T00:00:00Z"},
+        {"price": 5000.0, "model": "m", "posting_date": None},
+        {"price": 5000.0, "model": "n", "posting_date": "2024-01-01T00:00:00Z"},
+        {"price": 5000.0, "model": "n", "posting_date": "2024-01-01T00:00:00Z"},
+        {"price": 5000.0, "model": None, "posting_date": "2024-01-01T00:00:00Z"},
+    ]
+    raw = apply_missing_rules(raw_listings(spark, rows))
+    unique = cleaning.dedupe_listings(cleaning.clean_listings(raw.unionByName(raw)))
+    changes = [
+        (1, 1000, 90, "sold", None),
+        (2, 1000, 30, "sold", None),  # the earliest sale counts
+        (2, 1000, 30, "sold", None),  # a repeated change
+        (3, 1001, 10, "active", 4000.0),  # never sold
+        (4, 1002, 50, "sold", None),  # sold, posting time unknown
+        (5, 1003, 120, "expired", None),
+        (6, 1004, 45, "sold", None),
+        (7, 1005, 5, "sold", None),  # no model: not reported
+        (8, 7777, 5, "sold", None),  # unknown advert
+    ]
+    out = {r.model: r for r in revisions.time_to_sale(unique, feed(spark, changes)).collect()}
+    assert set(out) == {"m", "n"}
+    m, n = out["m"], out["n"]
+    assert (m.listing_count, m.sold_count, m.mean_minutes_to_sale, m.min_minutes_to_sale) == (3, 2, 30.0, 30)
+    assert m.sold_share == 2 / 3
+    assert (n.listing_count, n.sold_count, n.mean_minutes_to_sale, n.max_minutes_to_sale) == (2, 1, 45.0, 45)
