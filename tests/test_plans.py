@@ -45,3 +45,18 @@ def test_per_dimension_top_k_limits_before_the_shuffle(spark, small_dir):
 def test_recommendation_has_no_python(spark, small_dir):
     text = plan(recommend_jobs.recommendations(spark, small_dir))
     assert "PythonUDF" not in text and "ArrowEvalPython" not in text
+
+
+def test_time_to_sale_join_reuses_the_key_partitioning(spark, small_dir):
+    from lotwise.plans import revision_jobs
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(revision_jobs.model_time_to_sale(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One shuffle per side keyed by listing_id (their aggregates), one per model.
+    assert "SortMergeJoin" in text
+    assert text.count("Exchange hashpartitioning(listing_id") == 2
+    assert text.count("Exchange hashpartitioning(model") == 1
+    assert "partial_count" in text
