@@ -1,14 +1,19 @@
 """Jobs over the change feed and the market regions.
 
 The advert snapshot that the change feed is merged into is a Parquet table
-partitioned by a hash bucket of the advert id.  A merge rewrites only the
-buckets its changes touch (dynamic partition overwrite); removed adverts stay
-as tombstones (their latest status says so), which keeps the merge idempotent
-and order-independent.
+partitioned by a hash bucket of the advert id.  The number of buckets is
+chosen from the size of the adverts when the snapshot is created, so a bucket
+stays a few million rows however large the table grows, and it is stored
+with the table (in its ``_layout`` folder, which Parquet readers skip).  A
+merge rewrites only the buckets its changes touch (dynamic partition
+overwrite); removed adverts stay as tombstones (their latest status says so),
+which keeps the merge idempotent and order-independent.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +25,10 @@ from lotwise.session import output_root, path_exists, table_path
 from lotwise.sources import sinks
 from lotwise.sources.tables import read_listings, read_regions, read_revisions
 
-SNAPSHOT_BUCKETS = 16
+# Fewest buckets of a snapshot, and the rows one bucket holds before another
+# is added (about 4 million short rows make Parquet files of a few hundred MB).
+MIN_SNAPSHOT_BUCKETS = 16
+ROWS_PER_SNAPSHOT_BUCKET = 4_000_000
 
 
 def listing_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,34 +72,60 @@ FROM joined GROUP BY model"""
 )
 
 
-def bucket_of(listing_id: F.Column, buckets: int = SNAPSHOT_BUCKETS) -> F.Column:
+def bucket_of(listing_id: F.Column, buckets: int) -> F.Column:
     """The snapshot bucket of an advert id."""
     return F.pmod(F.xxhash64(listing_id), F.lit(buckets)).cast("int")
 
 
-def create_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, buckets: int = SNAPSHOT_BUCKETS) -> None:
-    """Write the base snapshot: one row per cleaned advert, no changes applied."""
+def snapshot_bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_SNAPSHOT_BUCKET) -> int:
+    """Buckets for a snapshot of ``rows`` adverts: at least the minimum, else one per ``rows_per_bucket``."""
+    return max(MIN_SNAPSHOT_BUCKETS, math.ceil(rows / rows_per_bucket))
+
+
+def _layout_path(path: str) -> str:
+    return path.rstrip("/") + "/_layout"
+
+
+def snapshot_buckets(spark: SparkSession, path: str) -> int:
+    """The bucket count the snapshot at ``path`` was written with (one row is read)."""
+    return int(spark.read.schema("buckets INT").json(_layout_path(path)).first()["buckets"])
+
+
+def create_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, buckets: int | None = None) -> None:
+    """Write the base snapshot: one row per cleaned advert, no changes applied.
+
+    Without ``buckets`` the count follows from the number of cleaned adverts,
+    an upper bound of the unique ones; counting reads only the columns the
+    cleaning rules test.  The layout is written after the rows, so a snapshot
+    whose write was cut short has no layout and is created again.
+    """
+    if buckets is None:
+        buckets = snapshot_bucket_count(cleaned.count())
     base = revisions.snapshot_base(dedupe_listings(cleaned)).withColumn(
         "bucket", bucket_of(F.col("listing_id"), buckets)
     )
     sinks.write_table(base, path, partition_by=["bucket"])
+    spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.mode("overwrite").json(_layout_path(path))
 
 
 def snapshot_exists(spark: SparkSession, path: str) -> bool:
-    """True when a complete snapshot table is stored at ``path``."""
-    return path_exists(spark, path + "/_SUCCESS")
+    """True when a complete snapshot table, layout included, is stored at ``path``."""
+    return path_exists(spark, path.rstrip("/") + "/_SUCCESS") and path_exists(
+        spark, _layout_path(path) + "/_SUCCESS"
+    )
 
 
-def merge_changes(spark: SparkSession, path: str, changes: DataFrame, buckets: int = SNAPSHOT_BUCKETS) -> None:
+def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     """Merge per-advert revision state into the snapshot at ``path``, in place.
 
-    Only the buckets holding changed adverts are read and rewritten.  The
-    merged rows are checkpointed before the overwrite, so the write never
-    reads from the files it replaces.
+    Only the buckets holding changed adverts are read and rewritten, bucketed
+    with the count stored in the snapshot's layout.  The merged rows are
+    checkpointed before the overwrite, so the write never reads from the files
+    it replaces.
     """
     output_root(spark)  # makes sure a checkpoint folder is configured
-    keyed = changes.withColumn("bucket", bucket_of(F.col("listing_id"), buckets))
-    # At most ``buckets`` small integers reach the driver.
+    keyed = changes.withColumn("bucket", bucket_of(F.col("listing_id"), snapshot_buckets(spark, path)))
+    # At most one small integer per bucket reaches the driver.
     touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
     if not touched:
         return

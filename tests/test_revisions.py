@@ -4,9 +4,17 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from lotwise.functions.missing import apply_missing_rules
 from lotwise.operators import cleaning, revisions
-from lotwise.plans.revision_jobs import create_snapshot, merge_changes
+from lotwise.plans.revision_jobs import (
+    create_snapshot,
+    merge_changes,
+    snapshot_bucket_count,
+    snapshot_buckets,
+    snapshot_exists,
+)
 from tests.helpers import raw_listings
 from tests.helpers import revisions as feed
 
@@ -64,10 +72,34 @@ def test_in_place_merge_is_order_independent_and_idempotent(spark, tmp_path):
     path = str(tmp_path / "snapshot")
     create_snapshot(spark, _cleaned(spark), path, buckets=4)
     for i in range(0, len(shuffled), 3):  # changes arrive in small out-of-order batches
-        merge_changes(spark, path, revisions.revision_state(feed(spark, shuffled[i:i + 3])), buckets=4)
-    merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)), buckets=4)  # replayed
+        merge_changes(spark, path, revisions.revision_state(feed(spark, shuffled[i:i + 3])))
+    merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))  # replayed
+    got = sorted(tuple(r) for r in revisions.snapshot_view(spark.read.parquet(path)).collect())
+    assert got == expected
+
+
+def test_snapshot_bucket_count_grows_with_the_adverts():
+    assert snapshot_bucket_count(0) == 16
+    assert snapshot_bucket_count(64_000_000) == 16
+    assert snapshot_bucket_count(64_000_001) == 17
+    assert snapshot_bucket_count(10_000, rows_per_bucket=100) == 100
+
+
+def test_snapshot_records_its_layout_and_merge_uses_it(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    assert not snapshot_exists(spark, path)
+    create_snapshot(spark, _cleaned(spark), path)
+    assert snapshot_exists(spark, path) and snapshot_buckets(spark, path) == 16
+    merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))
     got = sorted(tuple(r) for r in revisions.snapshot_view(spark.read.parquet(path)).collect())
+    expected = sorted(
+        tuple(r) for r in revisions.apply_revisions(cleaning.dedupe_listings(_cleaned(spark)),
+                                                    feed(spark, CHANGES)).collect()
+    )
     assert got == expected
+    # Every advert sits in the bucket its id hashes to under the stored count.
+    stored = spark.read.parquet(path)
+    assert stored.where(F.pmod(F.xxhash64("listing_id"), F.lit(16)) != F.col("bucket")).count() == 0
 
 
 def test_time_to_sale_against_brute_force(spark):
