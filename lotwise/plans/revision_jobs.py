@@ -115,6 +115,19 @@ def snapshot_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
+def touched_buckets(spark: SparkSession, path: str, keyed_changes: DataFrame) -> DataFrame | None:
+    """Snapshot rows of the buckets that ``keyed_changes`` (with a ``bucket`` column) touch.
+
+    The bucket numbers become a partition filter, so the scan lists and reads
+    only those folders.  ``None`` when there are no changes.
+    """
+    # At most one small integer per bucket reaches the driver.
+    touched = [r[0] for r in keyed_changes.select("bucket").distinct().collect()]
+    if not touched:
+        return None
+    return spark.read.parquet(path).where(F.col("bucket").isin(touched))
+
+
 def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     """Merge per-advert revision state into the snapshot at ``path``, in place.
 
@@ -125,11 +138,9 @@ def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     """
     output_root(spark)  # makes sure a checkpoint folder is configured
     keyed = changes.withColumn("bucket", bucket_of(F.col("listing_id"), snapshot_buckets(spark, path)))
-    # At most one small integer per bucket reaches the driver.
-    touched = [r[0] for r in keyed.select("bucket").distinct().collect()]
-    if not touched:
+    stored = touched_buckets(spark, path, keyed)
+    if stored is None:
         return
-    stored = spark.read.parquet(path).where(F.col("bucket").isin(touched))
     merged = revisions.merge_state(stored, keyed.drop("bucket")).checkpoint(eager=True)
     (
         merged.write.mode("overwrite")

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import random
+import re
 
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from lotwise.plans.revision_jobs import (
     snapshot_bucket_count,
     snapshot_buckets,
     snapshot_exists,
+    touched_buckets,
 )
 from tests.helpers import raw_listings
 from tests.helpers import revisions as feed
@@ -132,3 +136,18 @@ def test_time_to_sale_against_brute_force(spark):
     assert (m.listing_count, m.sold_count, m.mean_minutes_to_sale, m.min_minutes_to_sale) == (3, 2, 30.0, 30)
     assert m.sold_share == 2 / 3
     assert (n.listing_count, n.sold_count, n.mean_minutes_to_sale, n.max_minutes_to_sale) == (2, 1, 45.0, 45)
+
+
+def test_merge_reads_only_the_touched_buckets(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    create_snapshot(spark, _cleaned(spark), path, buckets=8)
+    one = revisions.revision_state(feed(spark, [c for c in CHANGES if c[1] == 1000]))
+    keyed = one.withColumn("bucket", F.pmod(F.xxhash64("listing_id"), F.lit(8)).cast("int"))
+    stored = touched_buckets(spark, path, keyed)
+    bucket = keyed.first()["bucket"]
+    assert {r["bucket"] for r in stored.select("bucket").distinct().collect()} <= {bucket}
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        stored.explain("formatted")
+    assert re.search(rf"PartitionFilters: \[.*bucket#\d+ (= {bucket}|IN \({bucket}\))", shown.getvalue())
+    assert touched_buckets(spark, path, keyed.limit(0)) is None
