@@ -74,8 +74,12 @@ def current_listing_state(revisions: DataFrame) -> DataFrame:
     )
 
 
-def snapshot_base(cleaned_unique: DataFrame) -> DataFrame:
-    """Snapshot rows before any change: one per advert, no revision state yet."""
+def snapshot_base(cleaned_unique: DataFrame, keep: dict[str, Column] | None = None) -> DataFrame:
+    """Snapshot rows before any change: one per advert, no revision state yet.
+
+    ``keep`` names extra columns to store with each row, such as the layout's
+    partition columns.
+    """
     latest_type = "struct<revised_at:timestamp,revision_id:bigint,status:string>"
     priced_type = "struct<revised_at:timestamp,revision_id:bigint,price:double>"
     return cleaned_unique.select(
@@ -83,6 +87,7 @@ def snapshot_base(cleaned_unique: DataFrame) -> DataFrame:
         F.col("price").alias("base_price"),
         F.lit(None).cast(latest_type).alias("latest"),
         F.lit(None).cast(priced_type).alias("priced"),
+        *[value.alias(name) for name, value in (keep or {}).items()],
     )
 
 

@@ -1,13 +1,15 @@
 """Jobs over the change feed and the market regions.
 
 The advert snapshot that the change feed is merged into is a Parquet table
-partitioned by a hash bucket of the advert id.  The number of buckets is
-chosen from the size of the adverts when the snapshot is created, so a bucket
-stays a few million rows however large the table grows, and it is stored
-with the table (in its ``_layout`` folder, which Parquet readers skip).  A
-merge rewrites only the buckets its changes touch (dynamic partition
-overwrite); removed adverts stay as tombstones (their latest status says so),
-which keeps the merge idempotent and order-independent.
+partitioned by posting month (``yyyymm``) and, within a month, by a hash bucket
+of the advert id.  Changes mostly hit adverts posted lately, so a merge finds
+the months of its changed adverts and rewrites only those (month, bucket)
+folders (dynamic partition overwrite) instead of the whole table.  The bucket
+count is chosen from the largest month when the snapshot is created, so a
+folder stays a few million rows however large the table grows, and it is
+stored with the table (in its ``_layout`` folder, which Parquet readers skip).
+Removed adverts stay as tombstones (their latest status says so), which keeps
+the merge idempotent and order-independent.
 """
 
 from __future__ import annotations
@@ -25,10 +27,19 @@ from lotwise.session import output_root, path_exists, table_path
 from lotwise.sources import sinks
 from lotwise.sources.tables import read_listings, read_regions, read_revisions
 
-# Fewest buckets of a snapshot, and the rows one bucket holds before another
-# is added (about 4 million short rows make Parquet files of a few hundred MB).
-MIN_SNAPSHOT_BUCKETS = 16
+# Rows one (month, bucket) folder of the snapshot holds before another bucket
+# is added: about 4 million short rows make Parquet files of a few hundred MB.
 ROWS_PER_SNAPSHOT_BUCKET = 4_000_000
+# Partition columns of the snapshot, outermost first.
+SNAPSHOT_PARTITIONS = ("posted_month", "bucket")
+# Stored snapshot columns.  Declaring them keeps the partition columns typed
+# even when every folder of one is the null value.
+SNAPSHOT_SCHEMA = (
+    "listing_id BIGINT, base_price DOUBLE, "
+    "latest STRUCT<revised_at: TIMESTAMP, revision_id: BIGINT, status: STRING>, "
+    "priced STRUCT<revised_at: TIMESTAMP, revision_id: BIGINT, price: DOUBLE>, "
+    "posted_month INT, bucket INT"
+)
 
 
 def listing_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +88,14 @@ def bucket_of(listing_id: F.Column, buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(listing_id), F.lit(buckets)).cast("int")
 
 
-def snapshot_bucket_count(rows: int, rows_per_bucket: int = ROWS_PER_SNAPSHOT_BUCKET) -> int:
-    """Buckets for a snapshot of ``rows`` adverts: at least the minimum, else one per ``rows_per_bucket``."""
-    return max(MIN_SNAPSHOT_BUCKETS, math.ceil(rows / rows_per_bucket))
+def snapshot_bucket_count(largest_month_rows: int, rows_per_bucket: int = ROWS_PER_SNAPSHOT_BUCKET) -> int:
+    """Buckets per month for a snapshot whose busiest month has ``largest_month_rows`` adverts."""
+    return max(1, math.ceil(largest_month_rows / rows_per_bucket))
+
+
+def posted_month() -> F.Column:
+    """Posting month of a cleaned advert as ``yyyymm``; null when the posting time is unknown."""
+    return (F.col("posting_year") * 100 + F.col("posting_month")).cast("int")
 
 
 def _layout_path(path: str) -> str:
@@ -94,20 +110,32 @@ def snapshot_buckets(spark: SparkSession, path: str) -> int:
 def create_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, buckets: int | None = None) -> None:
     """Write the base snapshot: one row per cleaned advert, no changes applied.
 
-    Without ``buckets`` the count follows from the number of cleaned adverts,
-    an upper bound of the unique ones; counting reads only the columns the
-    cleaning rules test.  The layout is written after the rows, so a snapshot
-    whose write was cut short has no layout and is created again.
+    Without ``buckets`` the count follows from the busiest posting month of the
+    cleaned adverts (an upper bound of the unique ones); the count per month
+    is one aggregate whose result has one row per month.  Rows are shuffled to
+    their folder before the write, so each folder gets one file per write.
+    The layout is written after the rows, so a snapshot whose write was cut
+    short has no layout and is created again.
     """
     if buckets is None:
-        buckets = snapshot_bucket_count(cleaned.count())
-    base = revisions.snapshot_base(dedupe_listings(cleaned)).withColumn(
-        "bucket", bucket_of(F.col("listing_id"), buckets)
+        per_month = cleaned.groupBy(posted_month().alias("m")).count()
+        largest = per_month.agg(F.max("count")).first()[0] or 0
+        buckets = snapshot_bucket_count(largest)
+    unique = dedupe_listings(cleaned)
+    base = (
+        revisions.snapshot_base(unique, keep={"posted_month": posted_month()})
+        .withColumn("bucket", bucket_of(F.col("listing_id"), buckets))
+        .repartition(*SNAPSHOT_PARTITIONS)
     )
-    sinks.write_table(base, path, partition_by=["bucket"])
+    sinks.write_table(base, path, partition_by=list(SNAPSHOT_PARTITIONS))
     spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.mode("overwrite").json(_layout_path(path))
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The stored snapshot rows, partition columns included."""
+    return spark.read.schema(SNAPSHOT_SCHEMA).parquet(path)
+
+
 def snapshot_exists(spark: SparkSession, path: str) -> bool:
     """True when a complete snapshot table, layout included, is stored at ``path``."""
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS") and path_exists(
@@ -115,37 +143,55 @@ def snapshot_exists(spark: SparkSession, path: str) -> bool:
     )
 
 
-def touched_buckets(spark: SparkSession, path: str, keyed_changes: DataFrame) -> DataFrame | None:
-    """Snapshot rows of the buckets that ``keyed_changes`` (with a ``bucket`` column) touch.
+def _in(column: str, values: list) -> F.Column:
+    known = [v for v in values if v is not None]
+    test = F.col(column).isin(known) if known else F.lit(False)
+    return test | F.col(column).isNull() if None in values else test
 
-    The bucket numbers become a partition filter, so the scan lists and reads
-    only those folders.  ``None`` when there are no changes.
+
+def touched_partitions(spark: SparkSession, path: str, keyed_changes: DataFrame) -> DataFrame | None:
+    """Snapshot rows of the (month, bucket) folders holding adverts in ``keyed_changes``.
+
+    ``keyed_changes`` carries a ``bucket`` column.  The touched buckets become
+    a partition filter; within them only the advert ids and their months are
+    read to find the touched months, which become a second partition filter.
+    Every folder read is read whole, so overwriting it is safe.  ``None`` when
+    no change matches a stored advert.
     """
-    # At most one small integer per bucket reaches the driver.
-    touched = [r[0] for r in keyed_changes.select("bucket").distinct().collect()]
-    if not touched:
+    # At most one small integer per bucket, then one per month, reaches the driver.
+    buckets = [r[0] for r in keyed_changes.select("bucket").distinct().collect()]
+    if not buckets:
+        return None
+    in_buckets = read_snapshot(spark, path).where(_in("bucket", buckets))
+    changed = in_buckets.select("listing_id", "bucket", "posted_month").join(
+        keyed_changes.select("listing_id", "bucket"), ["listing_id", "bucket"], "left_semi"
+    )
+    months = [r[0] for r in changed.select("posted_month").distinct().collect()]
+    if not months:
         return None
-    return spark.read.parquet(path).where(F.col("bucket").isin(touched))
+    return in_buckets.where(_in("posted_month", months))
 
 
 def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
     """Merge per-advert revision state into the snapshot at ``path``, in place.
 
-    Only the buckets holding changed adverts are read and rewritten, bucketed
-    with the count stored in the snapshot's layout.  The merged rows are
-    checkpointed before the overwrite, so the write never reads from the files
-    it replaces.
+    Only the (month, bucket) folders holding changed adverts are read and
+    rewritten, bucketed with the count stored in the snapshot's layout;
+    changes of unknown adverts rewrite nothing.  The merged rows are
+    checkpointed before the overwrite, so the write never reads from the
+    files it replaces.
     """
     output_root(spark)  # makes sure a checkpoint folder is configured
     keyed = changes.withColumn("bucket", bucket_of(F.col("listing_id"), snapshot_buckets(spark, path)))
-    stored = touched_buckets(spark, path, keyed)
+    stored = touched_partitions(spark, path, keyed)
     if stored is None:
         return
     merged = revisions.merge_state(stored, keyed.drop("bucket")).checkpoint(eager=True)
     (
-        merged.write.mode("overwrite")
+        merged.repartition(*SNAPSHOT_PARTITIONS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
+        .partitionBy(*SNAPSHOT_PARTITIONS)
         .parquet(path)
     )
 
@@ -160,7 +206,7 @@ def upserted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     if not snapshot_exists(spark, path):
         create_snapshot(spark, cleaned_adverts(spark, data_dir), path)
     merge_changes(spark, path, revisions.revision_state(read_revisions(spark, data_dir)))
-    return revisions.snapshot_view(spark.read.parquet(path))
+    return revisions.snapshot_view(read_snapshot(spark, path))
 
 
 LISTING_REVISION_UPSERT_SQL = (

@@ -14,7 +14,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 _LOCAL_ROOTS: dict[str, str] = {}
 

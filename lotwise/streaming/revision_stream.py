@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import revisions
 from lotwise.plans.inputs import cleaned_adverts
-from lotwise.plans.revision_jobs import create_snapshot, merge_changes, snapshot_exists
+from lotwise.plans.revision_jobs import create_snapshot, merge_changes, read_snapshot, snapshot_exists
 from lotwise.session import checkpoint_path, table_path
 from lotwise.sources.tables import REVISION_SCHEMA, stream_table
 
@@ -38,4 +38,4 @@ def stream_revision_upsert(
     query.awaitTermination()
     if query.exception() is not None:
         raise RuntimeError(f"streaming job failed: {query.exception()}")
-    return revisions.snapshot_view(spark.read.parquet(path))
+    return revisions.snapshot_view(read_snapshot(spark, path))

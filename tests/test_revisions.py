@@ -14,10 +14,11 @@ from lotwise.operators import cleaning, revisions
 from lotwise.plans.revision_jobs import (
     create_snapshot,
     merge_changes,
+    read_snapshot,
     snapshot_bucket_count,
     snapshot_buckets,
     snapshot_exists,
-    touched_buckets,
+    touched_partitions,
 )
 from tests.helpers import raw_listings
 from tests.helpers import revisions as feed
@@ -78,14 +79,14 @@ def test_in_place_merge_is_order_independent_and_idempotent(spark, tmp_path):
     for i in range(0, len(shuffled), 3):  # changes arrive in small out-of-order batches
         merge_changes(spark, path, revisions.revision_state(feed(spark, shuffled[i:i + 3])))
     merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))  # replayed
-    got = sorted(tuple(r) for r in revisions.snapshot_view(spark.read.parquet(path)).collect())
+    got = sorted(tuple(r) for r in revisions.snapshot_view(read_snapshot(spark, path)).collect())
     assert got == expected
 
 
-def test_snapshot_bucket_count_grows_with_the_adverts():
-    assert snapshot_bucket_count(0) == 16
-    assert snapshot_bucket_count(64_000_000) == 16
-    assert snapshot_bucket_count(64_000_001) == 17
+def test_snapshot_bucket_count_grows_with_the_busiest_month():
+    assert snapshot_bucket_count(0) == 1
+    assert snapshot_bucket_count(4_000_000) == 1
+    assert snapshot_bucket_count(4_000_001) == 2
     assert snapshot_bucket_count(10_000, rows_per_bucket=100) == 100
 
 
@@ -93,17 +94,76 @@ def test_snapshot_records_its_layout_and_merge_uses_it(spark, tmp_path):
     path = str(tmp_path / "snapshot")
     assert not snapshot_exists(spark, path)
     create_snapshot(spark, _cleaned(spark), path)
-    assert snapshot_exists(spark, path) and snapshot_buckets(spark, path) == 16
+    assert snapshot_exists(spark, path) and snapshot_buckets(spark, path) == 1
     merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))
-    got = sorted(tuple(r) for r in revisions.snapshot_view(spark.read.parquet(path)).collect())
+    got = sorted(tuple(r) for r in revisions.snapshot_view(read_snapshot(spark, path)).collect())
     expected = sorted(
         tuple(r) for r in revisions.apply_revisions(cleaning.dedupe_listings(_cleaned(spark)),
                                                     feed(spark, CHANGES)).collect()
     )
     assert got == expected
-    # Every advert sits in the bucket its id hashes to under the stored count.
-    stored = spark.read.parquet(path)
-    assert stored.where(F.pmod(F.xxhash64("listing_id"), F.lit(16)) != F.col("bucket")).count() == 0
+
+
+def _dated(spark):
+    # Adverts 1000-1005: two posted in January 2024, two in March, two with no posting time.
+    dates = ["2024-01-05T00:00:00Z", "2024-01-20T00:00:00Z", "2024-03-02T00:00:00Z",
+             "2024-03-09T00:00:00Z", None, None]
+    rows = [{"price": 1000.0 * (i + 1), "model": "m", "posting_date": d} for i, d in enumerate(dates)]
+    return cleaning.clean_listings(apply_missing_rules(raw_listings(spark, rows)))
+
+
+def _keyed(spark, changes, buckets):
+    state = revisions.revision_state(feed(spark, changes))
+    return state.withColumn("bucket", F.pmod(F.xxhash64("listing_id"), F.lit(buckets)).cast("int"))
+
+
+def _partition_filters(df) -> str:
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        df.explain("formatted")
+    return "\n".join(line for line in shown.getvalue().splitlines() if "PartitionFilters" in line)
+
+
+def test_snapshot_folders_follow_posting_month_and_bucket(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    create_snapshot(spark, _dated(spark), path, buckets=4)
+    stored = read_snapshot(spark, path)
+    months = {r["listing_id"]: r["posted_month"] for r in stored.collect()}
+    assert months == {1000: 202401, 1001: 202401, 1002: 202403, 1003: 202403, 1004: None, 1005: None}
+    assert stored.where(F.pmod(F.xxhash64("listing_id"), F.lit(4)) != F.col("bucket")).count() == 0
+
+
+def test_merge_reads_only_the_touched_folders(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    create_snapshot(spark, _dated(spark), path, buckets=4)
+    keyed = _keyed(spark, [c for c in CHANGES if c[1] == 1002], 4)
+    stored = touched_partitions(spark, path, keyed)
+    bucket = keyed.first()["bucket"]
+    assert {(r["posted_month"], r["bucket"]) for r in stored.select("posted_month", "bucket").distinct().collect()} \
+        <= {(202403, bucket)}
+    assert 1002 in {r["listing_id"] for r in stored.collect()}
+    filters = _partition_filters(stored)
+    assert re.search(rf"bucket#\d+ (= {bucket}|IN \({bucket}\))", filters)
+    assert re.search(r"posted_month#\d+ (= 202403|IN \(202403\))", filters)
+    # An advert without a posting time lives in the null month, which is found too.
+    nulls = touched_partitions(spark, path, _keyed(spark, [c for c in CHANGES if c[1] == 1004], 4))
+    assert 1004 in {r["listing_id"] for r in nulls.collect()}
+    # Changes of unknown adverts, or none at all, rewrite nothing.
+    assert touched_partitions(spark, path, _keyed(spark, [(9, 424242, 10, "sold", None)], 4)) is None
+    assert touched_partitions(spark, path, keyed.limit(0)) is None
+
+
+def test_merge_of_dated_adverts_matches_the_batch_merge(spark, tmp_path):
+    path = str(tmp_path / "snapshot")
+    create_snapshot(spark, _dated(spark), path, buckets=4)
+    for i in range(0, len(CHANGES), 2):
+        merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES[i:i + 2])))
+    got = sorted(tuple(r) for r in revisions.snapshot_view(read_snapshot(spark, path)).collect())
+    expected = sorted(
+        tuple(r) for r in revisions.apply_revisions(cleaning.dedupe_listings(_dated(spark)),
+                                                    feed(spark, CHANGES)).collect()
+    )
+    assert got == expected
 
 
 def test_time_to_sale_against_brute_force(spark):
@@ -137,17 +197,3 @@ def test_time_to_sale_against_brute_force(spark):
     assert m.sold_share == 2 / 3
     assert (n.listing_count, n.sold_count, n.mean_minutes_to_sale, n.max_minutes_to_sale) == (2, 1, 45.0, 45)
 
-
-def test_merge_reads_only_the_touched_buckets(spark, tmp_path):
-    path = str(tmp_path / "snapshot")
-    create_snapshot(spark, _cleaned(spark), path, buckets=8)
-    one = revisions.revision_state(feed(spark, [c for c in CHANGES if c[1] == 1000]))
-    keyed = one.withColumn("bucket", F.pmod(F.xxhash64("listing_id"), F.lit(8)).cast("int"))
-    stored = touched_buckets(spark, path, keyed)
-    bucket = keyed.first()["bucket"]
-    assert {r["bucket"] for r in stored.select("bucket").distinct().collect()} <= {bucket}
-    shown = io.StringIO()
-    with contextlib.redirect_stdout(shown):
-        stored.explain("formatted")
-    assert re.search(rf"PartitionFilters: \[.*bucket#\d+ (= {bucket}|IN \({bucket}\))", shown.getvalue())
-    assert touched_buckets(spark, path, keyed.limit(0)) is None
