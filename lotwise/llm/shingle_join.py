@@ -10,9 +10,11 @@ five-word shingles reaches a threshold.  The join indexes token combinations:
    shingle is a key by itself.  Frequent shingles are keys in pairs, formed
    within small groups, and the prefix is extended to make up for the shingles
    that stay unpaired.  Any two documents over the threshold share a key.
-3. Documents under a common key are verified against their whole sets, in
-   blocks, and each block returns a spanning forest of its links rather than
-   all its pairs.
+3. The keys that two documents share bound their overlap, which rules out most
+   pairs that have only a passage in common.
+4. What is left is verified on whole sets.  Both steps compare documents in
+   blocks of bounded size, and a block returns a spanning forest of its links
+   rather than all its pairs.
 
 Documents with equal shingle sets are one node throughout, so exact copies cost
 nothing beyond the first pass.
@@ -20,6 +22,7 @@ nothing beyond the first pass.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,11 +36,15 @@ from lotwise.llm.words import mix, shingle_sets
 
 WIDTH = 5
 THRESHOLD_PERCENT = 75
-#: Slots of the shingle count table; it is broadcast and takes 4 bytes a slot.
-SLOTS = 1 << 20
+#: Slots of the shingle count table, which is broadcast and takes 2 bytes a slot.
+#: More slots tell a passage that some documents share from unique wording better.
+SLOTS = 1 << 24
 _SLICES = 16
 #: Documents of one side of a verification block.
 BLOCK_DOCS = 64
+#: Rows of (document, block) up to which they are sent to where the texts are;
+#: beyond that, texts and rows meet in a shuffle.
+SENT_ROWS = 1_000_000
 #: Columns of the 0/1 matrix that a verification block holds at once.
 _MATRIX_COLUMNS = 1 << 13
 
@@ -54,23 +61,17 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(SLOTS, dtype=np.uint32)
     for batch in batches:
         keys, sizes = [], []
-        waiting, held = [], 0
         for shingles in shingle_sets(utf8(batch.column("text")), WIDTH):
             keys.append(set_key(shingles))
             sizes.append(len(shingles))
-            waiting.append(shingles & np.uint64(SLOTS - 1))
-            held += len(shingles)
-            if held > SLOTS:
-                counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=SLOTS).astype(np.uint32)
-                waiting, held = [], 0
-        if waiting:
-            counts += np.bincount(np.concatenate(waiting).astype(np.int64), minlength=SLOTS).astype(np.uint32)
+            # No slot repeats within a set often enough to matter for the order.
+            counts[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)] += 1
         yield pa.record_batch(
             [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
             names=["doc_id", "set_key", "n_shingles", "slice", "counts"],
         )
     if counts.any():
-        parts = [part.tobytes() for part in np.split(counts, _SLICES)]
+        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
         none = pa.nulls(_SLICES, pa.int64())
         yield pa.record_batch(
             [none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())],
@@ -81,13 +82,15 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _add_counts(key: tuple, table: pa.Table) -> pa.Table:
     total = np.zeros(SLOTS // _SLICES, dtype=np.uint64)
     for part in table.column("counts"):
-        total += np.frombuffer(part.as_buffer(), dtype=np.uint32)
-    small = np.minimum(total, (1 << 32) - 1).astype(np.uint32)
+        total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.uint32)
+    small = np.minimum(total, (1 << 16) - 1).astype(np.uint16)
     return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([small.tobytes()], pa.binary())})
 
 
-def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent: int) -> np.ndarray:
-    """The keys under which one document is indexed.
+def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, int]:
+    """The keys under which one document is indexed, and its shingles without a key.
+
+    Keys of single shingles are even, keys of pairs are odd.
 
     ``counts`` holds the number of documents by shingle slot; a shingle whose
     slot holds ``frequent`` or more is of the frequent class.
@@ -102,20 +105,21 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent:
     """
     size = len(shingles)
     if not size:
-        return shingles
+        return shingles, 0
     least = -(-size * percent // 100)
     need = size - least + 1
     seen = counts[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)]
     # The order: count first, then hash. Its value also stands for the shingle.
     place = (np.minimum(seen, 0xFFFF).astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16))
+    place &= ~np.uint64(1)
     rare = place[seen < frequent]
     if len(rare) >= need:
-        return np.partition(rare, need - 1)[:need]
+        return np.partition(rare, need - 1)[:need], size - need
     common = np.sort(place[seen >= frequent])
     keys = [rare]
     for level in range(int(least).bit_length() - 1, int(size).bit_length()):
         if level < 3:
-            keys.append(common[: need - len(rare)])
+            keys.append(common[: need - len(rare)] | np.uint64(1))
             continue
         group = (mix(common) % np.uint64(1 << (level - 2))).astype(np.int64)
         by_group = np.argsort(group, kind="stable")
@@ -128,18 +132,19 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent:
             same = run[step:] == run[:-step]
             if not same.any():
                 break
-            keys.append(mix(tokens[:-step][same] * np.uint64(0x9E3779B97F4A7C15) + tokens[step:][same] + np.uint64(level)))
-    return np.unique(np.concatenate(keys))
+            pairs = mix(tokens[:-step][same] * np.uint64(0x9E3779B97F4A7C15) + tokens[step:][same] + np.uint64(level))
+            keys.append(pairs | np.uint64(1))
+    return np.unique(np.concatenate(keys)), size - len(rare)
 
 
 def _index(counts, frequent: int, percent: int, buckets: int):
-    """Map texts to blocks (bucket, keys, sets): the index entries of one bucket."""
+    """Map texts to blocks of index entries, one row per bucket of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(counts.value, dtype=np.uint32)
+        table = np.frombuffer(counts.value, dtype=np.uint16)
         done: set[int] = set()
         for batch in batches:
-            keys, owners = [], []
+            keys, owners, sizes, rests = [], [], [], []
             for shingles in shingle_sets(utf8(batch.column("text")), WIDTH):
                 own = set_key(shingles)
                 if own in done or not len(shingles):
@@ -147,23 +152,22 @@ def _index(counts, frequent: int, percent: int, buckets: int):
                 if len(done) > 1_000_000:
                     done.clear()
                 done.add(own)
-                keys.append(index_keys(shingles, table, frequent, percent))
-                owners.append(np.full(len(keys[-1]), own, dtype=np.int64))
+                found, rest = index_keys(shingles, table, frequent, percent)
+                keys.append(found)
+                owners.append(np.full(len(found), own, dtype=np.int64))
+                sizes.append(np.full(len(found), len(shingles), dtype=np.int32))
+                rests.append(np.full(len(found), rest, dtype=np.int32))
             if not keys:
                 continue
-            key, owner = np.concatenate(keys), np.concatenate(owners)
-            bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
+            entry = [np.concatenate(x) for x in (keys, owners, sizes, rests)]
+            bucket = (mix(entry[0]) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            key, owner, bucket = key[order], owner[order], bucket[order]
+            entry, bucket = [x[order] for x in entry], bucket[order]
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
             filled = np.flatnonzero(cuts[1:] > cuts[:-1])
             yield pa.record_batch(
-                [
-                    pa.array(filled, pa.int32()),
-                    pa.array([key[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()),
-                    pa.array([owner[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()),
-                ],
-                names=["bucket", "keys", "sets"],
+                [pa.array(filled, pa.int32()), *(pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()) for x in entry)],
+                names=["bucket", "keys", "sets", "sizes", "rests"],
             )
 
     return run
@@ -173,53 +177,82 @@ def _shared_keys(table: pa.Table) -> pa.Table:
     """Of one bucket's index entries, those whose key has two or more sets."""
     key = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
     owner = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("sets")])
+    size, rest = (np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column(name)]) for name in ("sizes", "rests"))
     order = np.argsort(key, kind="stable")
     repeated = key[order][1:] == key[order][:-1]
     order = order[np.append(repeated, False) | np.append(False, repeated)]
-    key, owner = key[order], owner[order]
-    order = np.lexsort((owner, key))
-    key, owner = key[order], owner[order]
+    order = order[np.lexsort((owner[order], key[order]))]
+    key, owner, size, rest = key[order], owner[order], size[order], rest[order]
     fresh = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
-    key, owner = key[fresh], owner[fresh]
+    key, owner, size, rest = key[fresh], owner[fresh], size[fresh], rest[fresh]
     starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
     sizes = np.diff(np.append(starts, len(key)))
     many = np.repeat(sizes > 1, sizes)
-    return pa.table({"key": key.view(np.int64)[many], "node": owner[many], "pivot": np.repeat(owner[starts], sizes)[many]})
+    pivot = np.repeat(owner[starts], sizes)
+    return pa.table({"key": key.view(np.int64)[many], "node": owner[many], "pivot": pivot[many], "size": size[many], "rest": rest[many]})
 
 
-def linked_pairs(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> Iterator[tuple[int, int]]:
-    """Index pairs over the threshold: within ``left``, or between it and ``right``."""
-    rows = left + (right or [])
-    sizes = np.array([len(x) for x in rows], dtype=np.int64)
-    tokens, owners = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+def common_counts(rows: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of ``rows``, arrays of distinct values, have in common."""
+    tokens, owners = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(x) for x in rows])
     order = np.argsort(tokens, kind="stable")
     tokens, owners = tokens[order], owners[order]
-    column = np.cumsum(np.append(False, tokens[1:] != tokens[:-1]))
+    column = np.cumsum(np.append(False, tokens[1:] != tokens[:-1]))[: len(tokens)]
     keep = np.bincount(column)[column] > 1
     column, owners = column[keep], owners[keep]
     column = np.cumsum(np.append(False, column[1:] != column[:-1]))[: len(column)]
-    common = np.zeros((len(rows), len(rows)), dtype=np.float64)
-    cuts = np.searchsorted(column, np.arange(0, (column[-1] if len(column) else -1) + 1 + _MATRIX_COLUMNS, _MATRIX_COLUMNS))
-    for number, (start, end) in enumerate(zip(cuts[:-1], cuts[1:])):
-        matrix = np.zeros((len(rows), _MATRIX_COLUMNS), dtype=np.float32)
-        matrix[owners[start:end], column[start:end] - number * _MATRIX_COLUMNS] = 1
+    common = np.zeros((len(rows), len(rows)))
+    width = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, width, _MATRIX_COLUMNS):
+        start, end = np.searchsorted(column, [first, first + _MATRIX_COLUMNS])
+        matrix = np.zeros((len(rows), min(_MATRIX_COLUMNS, width - first)), dtype=np.float32)
+        matrix[owners[start:end], column[start:end] - first] = 1
         common += matrix @ matrix.T
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    linked[:, sizes == 0] = linked[sizes == 0, :] = False
-    if right is not None:
-        linked[: len(left), : len(left)] = linked[len(left) :, :] = False
-    yield from zip(*(x.tolist() for x in np.nonzero(np.triu(linked, 1))))
+    return common
+
+
+def may_link(rows: list[np.ndarray], sizes: np.ndarray, rests: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs can still reach the threshold, given the keys that they share.
+
+    Of two documents, the one whose prefix ends first has all its common prefix
+    shingles among the shared keys, so their overlap is at most that many plus
+    its shingles beyond the prefix.  A shared key of frequent shingles decides
+    nothing, and such a pair stays.
+    """
+    single = common_counts([x[x & np.uint64(1) == 0] for x in rows])
+    paired = common_counts([x[x & np.uint64(1) == 1] for x in rows])
+    overlap = single + np.maximum(rests[:, None], rests[None, :])
+    enough = (100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :])
+    return (paired > 0) | (enough & (single > 0))
+
+
+def similar(rows: list[np.ndarray], sizes: np.ndarray, rests: np.ndarray, percent: int) -> np.ndarray:
+    """Which pairs of shingle sets reach the threshold."""
+    common = common_counts(rows)
+    return (common > 0) & (100 * common >= percent * (sizes[:, None] + sizes[None, :] - common))
+
 
+def _tokens(value: bytes | list[int]) -> np.ndarray:
+    return np.frombuffer(value, np.uint64) if isinstance(value, bytes) else np.array(value, dtype=np.int64).view(np.uint64)
 
-def _verify(percent: int):
-    """Map rows sorted by block (block, side, node, shingles) to a forest of links."""
+
+def _forest(test, percent: int):
+    """Map rows (block, side, node, size, rest, tokens), sorted by block, to links.
+
+    ``test`` says which pairs of a block link.  If a block has two sides, only
+    pairs across them count.  Of the links, a spanning forest is returned.
+    """
 
     def forest(rows: list[tuple]) -> list[tuple[int, int]]:
-        nodes = {side: {node: np.frombuffer(x, np.uint64) for _, s, node, x in rows if s == side} for side in (0, 1)}
-        left, right = (list(nodes[side]) for side in (0, 1))
-        if len(left) + len(right) < 2 or (not left):
+        rows = list({row[2]: row for row in rows}.values())
+        if len(rows) < 2:
             return []
-        names, root = left + right, list(range(len(left) + len(right)))
+        side = np.array([row[1] for row in rows])
+        sizes, rests = (np.array([row[i] for row in rows], dtype=np.float64) for i in (3, 4))
+        linked = np.triu(test([_tokens(row[5]) for row in rows], sizes, rests, percent), 1)
+        if side.any():
+            linked &= side[:, None] != side[None, :]
+        root = list(range(len(rows)))
 
         def find(x: int) -> int:
             while root[x] != x:
@@ -228,11 +261,11 @@ def _verify(percent: int):
             return x
 
         kept = []
-        for a, b in linked_pairs(list(nodes[0].values()), list(nodes[1].values()) or None, percent):
+        for a, b in zip(*(x.tolist() for x in np.nonzero(linked))):
             ra, rb = find(a), find(b)
             if ra != rb:
                 root[ra] = rb
-                kept.append((names[a], names[b]))
+                kept.append((rows[a][2], rows[b][2]))
         return kept
 
     def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
@@ -242,7 +275,7 @@ def _verify(percent: int):
         rows: list[tuple] = []
         for batch in batches:
             links: list[tuple[int, int]] = []
-            for row in zip(*(batch.column(name).to_pylist() for name in ("block", "side", "node", "shingles"))):
+            for row in zip(*(batch.column(name).to_pylist() for name in ("block", "side", "node", "size", "rest", "tokens"))):
                 if rows and rows[0][0] != row[0]:
                     links += forest(rows)
                     rows = []
@@ -254,11 +287,48 @@ def _verify(percent: int):
     return run
 
 
+def _links(rows: DataFrame, test, percent: int) -> DataFrame:
+    """A spanning forest (a, b) of each block's links, computed once."""
+    return stored(rows.repartition("block").sortWithinPartitions("block").mapInArrow(_forest(test, percent), "a long, b long"))
+
+
+def _parts(nodes: DataFrame) -> DataFrame:
+    """``nodes`` (node, pivot) with the even ``part`` of their pivot that each is in."""
+    sizes = nodes.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
+    return stored(nodes.join(sizes, "pivot").select("node", "pivot", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
+
+
+def _each(parts: str):
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1)).alias("other")
+
+
+def _blocks_within(nodes: DataFrame) -> DataFrame:
+    """Rows (node, block, side): every two nodes of one pivot meet in one block."""
+    return nodes.select("node", "pivot", "part", _each("parts")).select(
+        "node",
+        F.xxhash64("pivot", F.least("part", "other"), F.greatest("part", "other")).alias("block"),
+        (F.col("part") > F.col("other")).cast("int").alias("side"),
+    )
+
+
+def _blocks_across(nodes: DataFrame, pivots: DataFrame) -> DataFrame:
+    """The same for every two nodes of two pivots listed in ``pivots`` (a, a_parts, b, b_parts)."""
+    name = lambda a, a_part, b, b_part: F.xxhash64(a, a_part, b, b_part, F.lit("across")).alias("block")
+    left = pivots.select(F.col("a").alias("pivot"), "b", _each("b_parts")).join(nodes, "pivot")
+    right = pivots.select("a", F.col("b").alias("pivot"), _each("a_parts")).join(nodes, "pivot")
+    return left.select("node", name("pivot", "part", "b", "other"), F.lit(0).alias("side")).union(
+        right.select("node", name("a", "other", "pivot", "part"), F.lit(1).alias("side"))
+    )
+
+
 def _sets_of_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         nodes = batch.column("node").to_pylist()
-        found = [(n, s.tobytes()) for n, s in zip(nodes, shingle_sets(utf8(batch.column("text")), WIDTH)) if set_key(s) == n]
-        yield pa.record_batch([pa.array([x[0] for x in found], pa.int64()), pa.array([x[1] for x in found], pa.binary())], names=["node", "shingles"])
+        # An id with several texts brings them all; only the node's own counts.
+        sets = [s if set_key(s) == n else None for n, s in zip(nodes, shingle_sets(utf8(batch.column("text")), WIDTH))]
+        sizes = pa.array([None if s is None else len(s) for s in sets], pa.int32())
+        columns = [*(batch.column(name) for name in ("block", "side", "node")), sizes, sizes, pa.array([None if s is None else s.tobytes() for s in sets], pa.binary())]
+        yield pa.record_batch(columns, names=["block", "side", "node", "size", "rest", "tokens"])
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -276,48 +346,37 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     scanned = stored(texts.mapInArrow(_scan, "doc_id long, set_key long, n_shingles long, slice int, counts binary"))
     rows = scanned.where("slice is null").select("doc_id", "set_key", "n_shingles")
     parts = scanned.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
-    table = np.zeros(SLOTS, dtype=np.uint32)
+    table = np.zeros(SLOTS, dtype=np.uint16)
     for part in parts:
         width = SLOTS // _SLICES
-        table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint32)
+        table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint16)
     frequent = int(50 + 4 * table.mean())
     counts = spark.sparkContext.broadcast(table.tobytes())
 
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = texts.select("text").mapInArrow(_index(counts, frequent, percent, buckets), "bucket int, keys binary, sets binary")
-    shared = stored(entries.groupBy("bucket").applyInArrow(_shared_keys, "key long, node long, pivot long"))
-
-    # A node joins the smallest pivot it meets; nodes of one pivot form blocks.
-    node = shared.groupBy("node").agg(F.min("pivot").alias("pivot"))
-    sizes = node.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
-    node = stored(node.join(sizes, "pivot").select("node", "pivot", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
-    met = shared.select("key", "node").join(node.select("node", "pivot", "parts"), "node").select("key", "pivot", "parts").distinct()
-    other = met.select("key", F.col("pivot").alias("pivot_b"), F.col("parts").alias("parts_b"))
-    across = met.join(other, "key").where("pivot < pivot_b").select("pivot", "parts", "pivot_b", "parts_b").distinct()
-
-    part_range = lambda name: F.explode(F.sequence(F.lit(0), F.col(name) - 1))
-    inside = node.select(
-        "node", "pivot", "part", F.col("pivot").alias("pivot_b"), part_range("parts").alias("with_part")
-    ).select(
-        "node",
-        F.xxhash64("pivot", "pivot_b", F.least("part", "with_part"), F.greatest("part", "with_part")).alias("block"),
-        (F.col("part") > F.col("with_part")).cast("int").alias("side"),
-    )
-    left = across.select("pivot", "pivot_b", part_range("parts_b").alias("with_part")).join(node, "pivot").select(
-        "node", F.xxhash64("pivot", "pivot_b", "part", "with_part", F.lit(1)).alias("block"), F.lit(0).alias("side")
-    )
-    right = across.select(F.col("pivot").alias("pivot_a"), F.col("pivot_b").alias("pivot"), F.col("parts").alias("parts_a")).select(
-        "pivot_a", "pivot", part_range("parts_a").alias("with_part")
-    ).join(node, "pivot").select(
-        "node", F.xxhash64("pivot_a", "pivot", "with_part", "part", F.lit(1)).alias("block"), F.lit(1).alias("side")
-    )
-    members = inside.union(left).union(right)
+    entries = texts.select("text").mapInArrow(_index(counts, frequent, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")
+    shared = stored(entries.groupBy("bucket").applyInArrow(_shared_keys, "key long, node long, pivot long, size int, rest int"))
 
-    keepers = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    wanted = keepers.join(node.select(F.col("node").alias("set_key")), "set_key").select("doc_id", F.col("set_key").alias("node"))
-    sets = stored(texts.join(wanted, "doc_id").select("node", "text").mapInArrow(_sets_of_nodes, "node long, shingles binary").dropDuplicates(["node"]))
-    blocks = members.join(sets, "node").select("block", "side", "node", "shingles")
-    links = blocks.repartition("block").sortWithinPartitions("block").mapInArrow(_verify(percent), "a long, b long")
+    # A document joins the smallest pivot that it meets. The keys of a pivot's
+    # documents, and of pivots that share a key, show which pairs can still link.
+    keys = shared.groupBy("node").agg(
+        F.min("pivot").alias("pivot"), F.first("size").alias("size"), F.first("rest").alias("rest"), F.collect_list("key").alias("keys")
+    )
+    keys = stored(keys)
+    nodes = _parts(keys.select("node", "pivot"))
+    met = shared.select("key", "node").join(nodes, "node").select("key", F.col("pivot").alias("a"), F.col("parts").alias("a_parts")).distinct()
+    pivots = met.join(met.select("key", F.col("a").alias("b"), F.col("a_parts").alias("b_parts")), "key").where("a < b").drop("key").distinct()
+    members = _blocks_within(nodes).union(_blocks_across(nodes, pivots))
+    rows_of_keys = members.join(keys, "node").select("block", "side", "node", "size", "rest", F.col("keys").alias("tokens"))
+    hopeful = connected_components(_links(rows_of_keys, may_link, percent))
+
+    # Groups of documents that can still link are verified on their whole sets.
+    members = _blocks_within(_parts(hopeful.select("node", F.col("component").alias("pivot"))))
+    keepers = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    wanted = stored(keepers.join(members, F.col("set_key") == F.col("node")).select("doc_id", "block", "side", "node"))
+    sets = texts.join(F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted, "doc_id").select("block", "side", "node", "text")
+    sets = sets.mapInArrow(_sets_of_nodes, "block long, side int, node long, size int, rest int, tokens binary").where("tokens is not null")
+    links = _links(sets, similar, percent)
 
     group = connected_components(links).withColumnRenamed("node", "set_key")
     named = keepers.join(group, "set_key", "left").select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))

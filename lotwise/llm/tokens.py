@@ -13,8 +13,8 @@ import re
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
 
-#: Words cached per worker before the cache starts anew; about 150 MB.
-CACHED_WORDS = 1_000_000
+#: Words cached per worker before the cache starts anew; about 80 MB.
+CACHED_WORDS = 500_000
 #: Lower-case Latin letters without combining marks, then ASCII punctuation
 #: other than the apostrophe, which may begin a contraction.
 _PLAIN_WORD = re.compile("([a-zß-öø-ÿ]*)([!-&(-/:-@\\[-`{-~]*)")
