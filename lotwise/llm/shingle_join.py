@@ -36,7 +36,7 @@ from lotwise.llm.words import mix, shingle_sets
 
 WIDTH = 5
 THRESHOLD_PERCENT = 75
-#: Slots of the shingle count table, which is broadcast and takes 2 bytes a slot.
+#: Slots of the shingle count table, which is broadcast and takes 1 byte a slot.
 #: More slots tell a passage that some documents share from unique wording better.
 SLOTS = 1 << 24
 _SLICES = 16
@@ -83,7 +83,7 @@ def _add_counts(key: tuple, table: pa.Table) -> pa.Table:
     total = np.zeros(SLOTS // _SLICES, dtype=np.uint64)
     for part in table.column("counts"):
         total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.uint32)
-    small = np.minimum(total, (1 << 16) - 1).astype(np.uint16)
+    small = np.minimum(total, 255).astype(np.uint8)
     return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([small.tobytes()], pa.binary())})
 
 
@@ -110,7 +110,7 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent:
     need = size - least + 1
     seen = counts[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)]
     # The order: count first, then hash. Its value also stands for the shingle.
-    place = (np.minimum(seen, 0xFFFF).astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16))
+    place = (seen.astype(np.uint64) << np.uint64(48)) | (shingles >> np.uint64(16))
     place &= ~np.uint64(1)
     rare = place[seen < frequent]
     if len(rare) >= need:
@@ -141,7 +141,7 @@ def _index(counts, frequent: int, percent: int, buckets: int):
     """Map texts to blocks of index entries, one row per bucket of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(counts.value, dtype=np.uint16)
+        table = np.frombuffer(counts.value, dtype=np.uint8)
         done: set[int] = set()
         for batch in batches:
             keys, owners, sizes, rests = [], [], [], []
@@ -346,12 +346,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     scanned = stored(texts.mapInArrow(_scan, "doc_id long, set_key long, n_shingles long, slice int, counts binary"))
     rows = scanned.where("slice is null").select("doc_id", "set_key", "n_shingles")
     parts = scanned.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
-    table = np.zeros(SLOTS, dtype=np.uint16)
+    table = np.zeros(SLOTS, dtype=np.uint8)
     for part in parts:
         width = SLOTS // _SLICES
-        table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint16)
-    frequent = int(50 + 4 * table.mean())
+        table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint8)
+    frequent = min(255, int(50 + 4 * table.mean()))
     counts = spark.sparkContext.broadcast(table.tobytes())
+    del parts, table
 
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = texts.select("text").mapInArrow(_index(counts, frequent, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")

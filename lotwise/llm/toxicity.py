@@ -55,12 +55,16 @@ def sequences(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     letters = _SYMBOL[data]
     keep = np.ones(len(letters), dtype=bool)
     keep[1:] = (letters[1:] != 0) | (letters[:-1] != 0)
-    keep[((np.cumsum(sizes) - sizes)[:, None] + np.arange(lead)).ravel()] = True
-    letters, owner = letters[keep], owner[keep]
+    starts = np.cumsum(sizes) - sizes
+    keep[(starts[:, None] + np.arange(lead)).ravel()] = True
+    # The first gaps only keep texts apart; the last is what a first word follows.
+    scored = np.ones(len(letters), dtype=bool)
+    scored[(starts[:, None] + np.arange(lead - 1)).ravel()] = False
+    letters, owner, scored = letters[keep], owner[keep], scored[keep]
     codes = letters.copy()
     for back in range(1, ORDER):
         codes[back:] |= letters[:-back] << (5 * back)
-    return codes, owner
+    return codes[scored], owner[scored]
 
 
 def _discounted(grid: np.ndarray, backoff: np.ndarray) -> np.ndarray:
