@@ -1,9 +1,9 @@
 """Structured column filters, as a data grid offers them.
 
 A filter is a list of ``(column, op, value)`` triples combined with AND.  Each
-triple becomes a Spark column predicate, so comparisons on stored columns reach
-the Parquet scan as pushed filters.  A null cell fails every operator except
-``blank``.
+triple becomes a Spark column predicate; on plain stored columns comparisons
+reach the Parquet scan, on cleaned columns they apply after it.  A null cell
+fails every operator except ``blank``.
 """
 
 from __future__ import annotations

@@ -3,8 +3,13 @@
 Numbering a whole sorted table must not funnel it through one task, so
 :func:`with_position` sorts with range partitioning, materialises the sorted
 partitions once (a reliable checkpoint), counts rows per partition, and adds
-each partition's offset to the row's index inside its partition.  A shallow
-page needs none of that: it is a per-task top-k of ``(page + 1) * size`` rows.
+each partition's offset to the row's index inside its partition.  A page near
+the start needs none of that: it is a per-task top-k of ``(page + 1) * size``
+rows.  To read pages at any depth, store :func:`table_sort` once and take
+:func:`stored_page` from it.
+
+Every sort ends with a unique key, so rows that tie have one order and pages
+never repeat or lose a row.
 """
 
 from __future__ import annotations
@@ -17,10 +22,6 @@ from pyspark.sql import functions as F
 from lotwise.functions.predicates import all_of
 from lotwise.session import output_root
 
-# Pages ending deeper than this many rows are cut from the numbered table
-# instead of from a top-k.
-TOP_K_PAGE_DEPTH = 100_000
-
 SORT_DIRECTIONS = ("asc", "desc")
 
 
@@ -46,13 +47,18 @@ def table_filter(df: DataFrame, filters: Iterable[Sequence[object]]) -> DataFram
     return df.where(all_of(filters))
 
 
-def sort_order(spec: Sequence[tuple[str, str]]) -> list[Column]:
-    """Sort columns from ``(column, 'asc'|'desc')`` pairs; nulls always last."""
+def sort_order(spec: Sequence[tuple[str, str]], unique_key: str | None = None) -> list[Column]:
+    """Sort columns from ``(column, 'asc'|'desc')`` pairs; nulls always last.
+
+    ``unique_key`` is appended, ascending, unless ``spec`` sorts by it already.
+    """
     order = []
     for name, direction in spec:
         if direction not in SORT_DIRECTIONS:
             raise ValueError(f"sort direction must be one of {SORT_DIRECTIONS}")
         order.append(F.asc_nulls_last(name) if direction == "asc" else F.desc_nulls_last(name))
+    if unique_key is not None and unique_key not in [name for name, _ in spec]:
+        order.append(F.asc_nulls_last(unique_key))
     return order
 
 
@@ -87,9 +93,11 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return numbered.select(name, *df.columns)
 
 
-def table_sort(df: DataFrame, spec: Sequence[tuple[str, str]]) -> DataFrame:
+def table_sort(
+    df: DataFrame, spec: Sequence[tuple[str, str]], unique_key: str = "listing_id"
+) -> DataFrame:
     """The whole table sorted by ``spec``, with its 1-based ``position``."""
-    return with_position(df, sort_order(spec))
+    return with_position(df, sort_order(spec, unique_key))
 
 
 def table_page(
@@ -97,22 +105,29 @@ def table_page(
     spec: Sequence[tuple[str, str]],
     page: int,
     size: int = 250,
-    depth_limit: int = TOP_K_PAGE_DEPTH,
+    unique_key: str = "listing_id",
 ) -> DataFrame:
     """Page ``page`` (zero-based) of ``size`` rows of the sorted table.
 
     ``position`` keeps the numbering of the whole sorted table, so consecutive
     pages cover it exactly once.
     """
+    first = _first_row(page, size)
+    order = sort_order(spec, unique_key)
+    rows = df.orderBy(*order).limit(first + size)
+    numbered = rows.withColumn(
+        "position", F.row_number().over(Window.orderBy(*order)).cast("long")
+    )
+    return numbered.where(F.col("position") > first).select("position", *df.columns)
+
+
+def stored_page(sorted_table: DataFrame, page: int, size: int = 250) -> DataFrame:
+    """The same page, read from a stored :func:`table_sort` result by ``position``."""
+    first = _first_row(page, size)
+    return sorted_table.where(F.col("position").between(first + 1, first + size))
+
+
+def _first_row(page: int, size: int) -> int:
     if page < 0 or size <= 0:
         raise ValueError("page must be >= 0 and size > 0")
-    order = sort_order(spec)
-    first = page * size
-    if first + size <= depth_limit:
-        rows = df.orderBy(*order).limit(first + size)
-        numbered = rows.withColumn(
-            "position", F.row_number().over(Window.orderBy(*order)).cast("long")
-        )
-        return numbered.where(F.col("position") > first).select("position", *df.columns)
-    numbered = with_position(df, order)
-    return numbered.where(F.col("position").between(first + 1, first + size))
+    return page * size

@@ -151,12 +151,3 @@ def column_role(data_type: T.DataType) -> str:
 def column_roles(schema: T.StructType) -> list[tuple[str, str]]:
     """(column, role) for every column of a schema, in order."""
     return [(f.name, column_role(f.dataType)) for f in schema.fields]
-
-
-def columns_by_role(df: DataFrame) -> tuple[list[str], list[str]]:
-    """The categorical and the numeric column names of ``df``."""
-    roles = column_roles(df.schema)
-    return (
-        [name for name, role in roles if role == "categorical"],
-        [name for name, role in roles if role == "numeric"],
-    )

@@ -62,11 +62,6 @@ def success_form_inputs(contacts: DataFrame) -> DataFrame:
     return contacts.select("customer_id", *_form_input_columns())
 
 
-def success_label(contacts: DataFrame) -> DataFrame:
-    """``customer_id, label`` per contact."""
-    return contacts.select("customer_id", _label_column())
-
-
 def labelled_inputs(contacts: DataFrame) -> DataFrame:
     """Form inputs with the call label (null for contacts without a result).
 

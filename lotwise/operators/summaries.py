@@ -105,7 +105,8 @@ def top_k_with_other(
     The ``other`` row exists only when there are more than ``k`` values and
     carries the summed count of every value not kept.  It is flagged by
     ``is_other``, so a real value spelled like the label keeps its own row.
-    Output: ``key, is_other, listing_count, rank`` (rank null on ``other``).
+    Output: ``key, is_other, listing_count, rank`` (rank null on ``other``); the
+    key is text, so that a numeric column can carry the label too.
     """
     counts = value_counts(df, key)
     top = rank_top(counts, [F.desc(COUNT), F.asc(key)], k)
@@ -118,15 +119,14 @@ def top_k_with_other(
         .agg(F.sum("c").alias(COUNT), F.sum("v").alias("tail_values"))
         .where(F.col("tail_values") > 0)
     )
-    key_type = df.schema[key].dataType
-    other_key = F.lit(other_label).cast(key_type) if other_label is not None else F.lit(None).cast(key_type)
     other = tail.select(
-        other_key.alias(key),
+        F.lit(other_label).cast("string").alias(key),
         F.lit(True).alias("is_other"),
         F.col(COUNT).cast("long").alias(COUNT),
         F.lit(None).cast("int").alias("rank"),
     )
-    kept = top.select(key, F.lit(False).alias("is_other"), COUNT, "rank")
+    # Ranked by value first: as text, 9 would come after 10.
+    kept = top.select(F.col(key).cast("string").alias(key), F.lit(False).alias("is_other"), COUNT, "rank")
     return kept.unionByName(other)
 
 
@@ -166,7 +166,7 @@ def bucket_summary(df: DataFrame, spec: BucketSpec = PRICE_BUCKETS, measure: str
     """Count, sum and mean of ``measure`` per bucket, empty buckets included.
 
     Empty buckets get count 0, sum 0 and a null mean.  The aggregate is joined
-    to the fixed label table (one row per bucket), which is broadcast.
+    to the fixed label table (one row per bucket).
     """
     spark: SparkSession = df.sparkSession
     label = spec.name
@@ -179,7 +179,7 @@ def bucket_summary(df: DataFrame, spec: BucketSpec = PRICE_BUCKETS, measure: str
             F.avg(measure).alias(f"{measure}_mean"),
         )
     )
-    labels = F.broadcast(bucket_labels(spark, spec))
+    labels = bucket_labels(spark, spec)
     return labels.join(agg, label, "left").select(
         "position",
         label,
@@ -202,6 +202,11 @@ def sort_by_bucket(df: DataFrame, spec: BucketSpec) -> DataFrame:
     return df.orderBy(bucket_position(F.col(spec.name), spec))
 
 
+def sort_by_measure(df: DataFrame, measure: str, keys: Sequence[str]) -> DataFrame:
+    """Order a summary by ``measure``, largest first, nulls last and ties by ``keys``."""
+    return df.orderBy(F.desc_nulls_last(measure), *[F.asc_nulls_last(key) for key in keys])
+
+
 def bucket_shares(df: DataFrame, specs: Sequence[BucketSpec] = (PRICE_BUCKETS, YEAR_BUCKETS)) -> DataFrame:
     """Counts and shares per bucket for several bucketings in one scan.
 

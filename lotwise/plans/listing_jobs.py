@@ -66,7 +66,7 @@ def year_window_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts of model years 2000 to 2021, both ends included.
 
     The window the yearly trends apply; a null model year is outside it.  The
-    year bounds reach the Parquet scan as pushed filters.
+    missing-value rules come first, so the bounds are applied after the scan.
     """
     return cleaned_adverts(spark, data_dir).where(trends.in_year_window(F.col("year")))
 
@@ -224,8 +224,3 @@ def grid_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 100
 TABLE_PAGE_SQL = (
     "SELECT * FROM (" + TABLE_SORT_SQL + ") WHERE position BETWEEN 101 AND 200"
 )
-
-
-def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The advert export as stored, under its declared schema."""
-    return read_raw_listings(spark, data_dir)

@@ -38,15 +38,19 @@ def test_positions_follow_the_sort_exactly(table):
     assert by_position == brute_force_order(table.collect())
 
 
-@pytest.mark.parametrize("depth_limit", [10**6, 0])
-def test_pages_cover_the_table_once(table, depth_limit):
+@pytest.mark.parametrize("spec", [SPEC, [("year", "asc")]])
+def test_pages_cover_the_table_once(table, spec):
     n, size = table.count(), 70
+    stored = browse.table_sort(table, spec).cache()
     seen = []
     for page in range((n + size - 1) // size + 1):
-        rows = browse.table_page(table, SPEC, page, size, depth_limit=depth_limit).collect()
-        assert all(page * size < r.position <= (page + 1) * size for r in rows)
-        seen += [r.listing_id for r in sorted(rows, key=lambda r: r.position)]
-    assert seen == brute_force_order(table.collect())
+        rows = browse.table_page(table, spec, page, size).orderBy("position").collect()
+        assert rows == browse.stored_page(stored, page, size).orderBy("position").collect()
+        assert [r.position for r in rows] == list(range(page * size + 1, min(n, (page + 1) * size) + 1))
+        seen += [r.listing_id for r in rows]
+    assert sorted(seen) == sorted(r.listing_id for r in table.collect())
+    if spec == SPEC:
+        assert seen == brute_force_order(table.collect())
 
 
 def test_filters(spark):

@@ -141,3 +141,15 @@ def test_repartitioning_changes_nothing(spark, letters):
     a = sorted(rows(summaries.pie_slices(letters, "k", 2), "k", "is_other", "listing_count"))
     b = sorted(rows(summaries.pie_slices(letters.repartition(7), "k", 2), "k", "is_other", "listing_count"))
     assert a == b
+
+
+def test_count_bars_of_a_numeric_column_rank_ties_by_number(spark):
+    years = [float(year) for year in [9, 9, 10, 10, 8, 7]]
+    df = spark.createDataFrame([(year,) for year in years], "year double")
+    out = summaries.count_bars(df, "year", 3).orderBy("position").collect()
+    assert [(r.year, r.listing_count) for r in out] == [("other", 1), ("7.0", 1), ("10.0", 2), ("9.0", 2)]
+
+
+def test_summary_sorted_by_measure(spark):
+    df = spark.createDataFrame([("b", 2), ("a", 2), ("c", None), ("d", 5)], "k string, n int")
+    assert [r.k for r in summaries.sort_by_measure(df, "n", ["k"]).collect()] == ["d", "a", "b", "c"]
