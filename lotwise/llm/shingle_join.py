@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lotwise.llm.columns import stored, utf8
 from lotwise.llm.components import connected_components
-from lotwise.llm.words import mix, shingle_sets
+from lotwise.llm.words import chunks, mix, shingle_sets
 
 WIDTH = 5
 THRESHOLD_PERCENT = 75
@@ -322,13 +322,16 @@ def _blocks_across(nodes: DataFrame, pivots: DataFrame) -> DataFrame:
 
 
 def _sets_of_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Shingle set of each node's text, a few hundred kilobytes of text at a time."""
     for batch in batches:
         nodes = batch.column("node").to_pylist()
-        # An id with several texts brings them all; only the node's own counts.
-        sets = [s if set_key(s) == n else None for n, s in zip(nodes, shingle_sets(utf8(batch.column("text")), WIDTH))]
-        sizes = pa.array([None if s is None else len(s) for s in sets], pa.int32())
-        columns = [*(batch.column(name) for name in ("block", "side", "node")), sizes, sizes, pa.array([None if s is None else s.tobytes() for s in sets], pa.binary())]
-        yield pa.record_batch(columns, names=["block", "side", "node", "size", "rest", "tokens"])
+        for start, part in chunks(utf8(batch.column("text"))):
+            # An id with several texts brings them all; only the node's own counts.
+            sets = [s if set_key(s) == n else None for n, s in zip(nodes[start:], shingle_sets(part, WIDTH))]
+            sizes = pa.array([None if s is None else len(s) for s in sets], pa.int32())
+            tokens = pa.array([None if s is None else s.tobytes() for s in sets], pa.binary())
+            here = batch.slice(start, len(part))
+            yield pa.record_batch([here.column("blocks"), here.column("node"), sizes, tokens], names=["blocks", "node", "size", "tokens"])
 
 
 def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
@@ -374,9 +377,13 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     # Groups of documents that can still link are verified on their whole sets.
     members = _blocks_within(_parts(hopeful.select("node", F.col("component").alias("pivot"))))
     keepers = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = stored(keepers.join(members, F.col("set_key") == F.col("node")).select("doc_id", "block", "side", "node"))
-    sets = texts.join(F.broadcast(wanted) if wanted.count() <= SENT_ROWS else wanted, "doc_id").select("block", "side", "node", "text")
-    sets = sets.mapInArrow(_sets_of_nodes, "block long, side int, node long, size int, rest int, tokens binary").where("tokens is not null")
+    wanted = keepers.join(members, F.col("set_key") == F.col("node")).groupBy("doc_id", "node").agg(F.collect_list(F.struct("block", "side")).alias("blocks"))
+    wanted = stored(wanted)
+    few = wanted.agg(F.sum(F.size("blocks"))).first()[0] or 0
+    # A text is hashed once, however many blocks its set goes to.
+    sets = texts.join(F.broadcast(wanted) if few <= SENT_ROWS else wanted, "doc_id").select("blocks", "node", "text")
+    sets = sets.mapInArrow(_sets_of_nodes, "blocks array<struct<block:long,side:int>>, node long, size int, tokens binary").where("tokens is not null")
+    sets = sets.select(F.inline("blocks"), "node", "size", F.col("size").alias("rest"), "tokens")
     links = _links(sets, similar, percent)
 
     group = connected_components(links).withColumnRenamed("node", "set_key")
