@@ -29,17 +29,24 @@ _CUES = (" the ", " of ", " and ", " to ", " der ", " und ", " die ", " den ", "
 
 
 def word_count(text: Column) -> Column:
-    """Runs of characters other than ASCII white space; the token count used here."""
-    plain = F.trim(F.regexp_replace(text, r"[\x20\x09-\x0D]+", " "))
-    return F.when(plain == "", F.lit(0)).otherwise(F.length(plain) - F.length(F.replace(plain, F.lit(" "))) + 1).cast("long")
+    """Runs of characters other than ASCII white space; the token count used here.
+
+    Plain replacements are several times faster here than a regular expression.
+    """
+    spaced = F.concat(F.lit(" "), text, F.lit(" "))
+    for space in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(space), F.lit(" "))
+    # Each space becomes a pair of marks; a run of pairs shrinks to one pair.
+    runs = F.replace(F.replace(spaced, F.lit(" "), F.lit("\t\n")), F.lit("\n\t"), F.lit(""))
+    return (F.octet_length(runs) - F.octet_length(F.replace(runs, F.lit("\n"), F.lit(""))) - 1).cast("long")
 
 
 def _features(documents: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
-    size = F.length("_text") + 50
-    share = lambda cue: 100 * (F.length("_text") - F.length(F.replace("_text", F.lit(cue)))) / size
+    size = F.octet_length("_text") + 50
+    share = lambda cue: 100 * (F.octet_length("_text") - F.octet_length(F.replace("_text", F.lit(cue)))) / size
     cues = [share(cue).alias(f"_cue{i}") for i, cue in enumerate(_CUES)]
-    upper = (100 * (F.length("_text") - F.length(F.translate("_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / size).alias("_upper")
+    upper = (100 * (F.octet_length("_text") - F.octet_length(F.translate("_text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / size).alias("_upper")
     rows = documents.withColumn("_text", text).select("*", *cues, upper, word_count(F.col("_text")).alias("_tokens")).drop("_text")
     return VectorAssembler(inputCols=[*(f"_cue{i}" for i in range(len(_CUES))), "_upper"], outputCol="_features").transform(rows)
 

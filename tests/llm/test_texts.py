@@ -151,3 +151,10 @@ def test_domains_are_told_from_text_and_other_columns_stay(spark):
             assert row["posterior"][0 if row["domain"] == "en" else 1] > 0.8
             assert row["tokens"] == (1 + row["doc_id"] % 5) * (12 if row["domain"] == "en" else 9)
         assert abs(sum(row["posterior"]) - 1) < 1e-6
+
+
+def test_word_count_takes_every_ascii_space_and_no_other(spark):
+    texts = ["", " ", "one", " one\t\n two\r\n\r\nthree ", "a\x0bb\x0cc", "no break", "\x01 \x00", "  \n\n\n  ", "é è   ç"]
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = [row[0] for row in frame.select(mixing.word_count(F.col("text"))).collect()]
+    assert found == [len(re.findall(r"[^\x20\x09-\x0D]+", text)) for text in texts]
