@@ -1,7 +1,8 @@
 """Marketing contacts: the success form's inputs, a logistic success model, the grid.
 
 The model is Spark ML's logistic regression on the seven form inputs, trained
-only on contacts whose call has a result.  Without regularisation the fitted
+only on contacts whose call has a result.  A light penalty on the weights makes the
+fit unique where inputs move together; the intercept carries none, so the fitted
 probabilities average to the training success rate.
 """
 
@@ -14,7 +15,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.browse import table_page
+from lotwise.functions.missing import number_or_null
+from lotwise.operators.browse import table_page, table_sort
 
 # The form's inputs, in the form's order.
 FORM_INPUTS = (
@@ -35,12 +37,12 @@ NOT_CALLED = "Not Called"
 def _form_input_columns() -> list:
     """The seven form inputs as columns, in the form's order."""
     return [
-        F.coalesce(F.col("nr_employed"), F.lit(0.0)).alias("nr_employed"),
+        F.coalesce(number_or_null(F.col("nr_employed")), F.lit(0.0)).alias("nr_employed"),
         F.when(F.col("poutcome") == F.lit("success"), 1).otherwise(0).cast("int").alias("poutcome_success"),
-        F.coalesce(F.col("emp_var_rate"), F.lit(0.0)).alias("emp_var_rate"),
+        F.coalesce(number_or_null(F.col("emp_var_rate")), F.lit(0.0)).alias("emp_var_rate"),
         F.coalesce(F.col("pdays"), F.lit(0)).cast("int").alias("pdays"),
-        F.coalesce(F.col("cons_conf_idx"), F.lit(0.0)).alias("cons_conf_idx"),
-        F.coalesce(F.col("euribor3m"), F.lit(0.0)).alias("euribor3m"),
+        F.coalesce(number_or_null(F.col("cons_conf_idx")), F.lit(0.0)).alias("cons_conf_idx"),
+        F.coalesce(number_or_null(F.col("euribor3m")), F.lit(0.0)).alias("euribor3m"),
         F.when(F.col("job_transformed") == F.lit("no_income"), 1)
         .otherwise(0)
         .cast("int")
@@ -71,27 +73,43 @@ def labelled_inputs(contacts: DataFrame) -> DataFrame:
     return contacts.select("customer_id", *_form_input_columns(), _label_column())
 
 
-def success_pipeline(max_iter: int = 100) -> Pipeline:
-    """Assemble the seven inputs and fit an unregularised logistic regression."""
+def success_pipeline(contacts: int, max_iter: int = 1000) -> Pipeline:
+    """Assemble the seven inputs and fit a logistic regression to ``contacts`` rows.
+
+    The penalty is half the sum of the squared weights, for all rows together.
+    """
     assembler = VectorAssembler(inputCols=list(FORM_INPUTS), outputCol="features")
     logistic = LogisticRegression(
-        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=0.0
+        featuresCol="features", labelCol="label", maxIter=max_iter, tol=1e-13,
+        regParam=1.0 / contacts, standardization=False,
     )
     return Pipeline(stages=[assembler, logistic])
 
 
-def train_success_model(inputs: DataFrame) -> PipelineModel:
-    """Fit the success model on labelled rows only."""
-    return success_pipeline().fit(inputs.where(F.col("label").isNotNull()))
+def train_success_model(inputs: DataFrame) -> PipelineModel | None:
+    """Fit the success model on labelled rows only; None unless both results occur."""
+    labelled = inputs.where(F.col("label").isNotNull())
+    results = [row["count"] for row in labelled.groupBy("label").count().collect()]
+    return success_pipeline(sum(results)).fit(labelled) if len(results) == 2 else None
 
 
-def score_contacts(model: PipelineModel, inputs: DataFrame) -> DataFrame:
-    """``customer_id, prob_success`` for every contact, labelled or not."""
-    scored = model.transform(inputs)
-    return scored.select(
-        "customer_id",
-        vector_to_array(F.col("probability")).getItem(1).alias("prob_success"),
-    )
+def _with_success(model: PipelineModel | None, inputs: DataFrame) -> DataFrame:
+    if model is None:
+        return inputs.withColumn("prob_success", F.lit(None).cast("double"))
+    return model.transform(inputs).withColumn("prob_success", vector_to_array(F.col("probability")).getItem(1))
+
+
+def score_contacts(model: PipelineModel | None, inputs: DataFrame) -> DataFrame:
+    """``customer_id, prob_success`` for every contact, labelled or not; null without a model."""
+    return _with_success(model, inputs).select("customer_id", "prob_success")
+
+
+def call_list(model: PipelineModel | None, contacts: DataFrame) -> DataFrame:
+    """The contacts not called yet, the likeliest successes first, ties by customer."""
+    shown = ("customer_id", "age", "job_transformed", "poutcome", "is_called")
+    uncalled = contacts.where(F.col("is_called") == F.lit(NOT_CALLED)).select(*shown, *_form_input_columns())
+    scored = _with_success(model, uncalled).select(*shown[:-1], "prob_success", "is_called")
+    return table_sort(scored, [("prob_success", "desc")], "customer_id")
 
 
 def model_coefficients(model: PipelineModel) -> list[tuple[str, float]]:

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.operators.browse import with_position
 from lotwise.operators.cleaning import DIMENSIONS
 from lotwise.operators.summaries import COUNT
 
@@ -182,6 +183,27 @@ def dimension_keys(
     )
 
 
+def ranked_summaries(view: DataFrame, dimensions: Sequence[str] = DIMENSIONS) -> DataFrame:
+    """Count, mean and total price per value of every dimension, largest first.
+
+    ``position`` runs from 1 within each dimension and aggregate, ties by key.
+    All summaries are sorted at once over many tasks, not one dimension a task.
+    """
+    groups = dimension_keys(view, dimensions).groupBy("dimension", "key_text", "key_num")
+    values = {"count": F.count(F.lit(1)).cast("double"), "mean": F.avg("price"), "sum": F.sum("price")}
+    rows = groups.agg(*[value.alias(name) for name, value in values.items()]).select(
+        "dimension", "key_text", "key_num",
+        F.inline(F.array(*[F.struct(F.lit(name).alias("aggregate"), F.col(name).alias("value")) for name in values])),
+    )
+    order = [F.asc("dimension"), F.asc("aggregate"), F.desc("value"), F.asc("key_text"), F.asc("key_num")]
+    ranked = with_position(rows, order)
+    # One row per dimension and aggregate.
+    starts = ranked.groupBy("dimension", "aggregate").agg(F.min("position").alias("start"))
+    return ranked.join(F.broadcast(starts), ["dimension", "aggregate"]).select(
+        "dimension", "aggregate", (F.col("position") - F.col("start") + 1).alias("position"), "key_text", "key_num", "value"
+    )
+
+
 def trend_all_dimensions(
     view: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,

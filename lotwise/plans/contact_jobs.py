@@ -24,18 +24,20 @@ SUCCESS_FORM_INPUTS_SQL = """SELECT customer_id, coalesce(nr_employed, 0.0) AS n
 FROM campaign_contacts"""
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame]:
+def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None, DataFrame]:
     """Train the success model on called contacts, save it, return it and the inputs."""
     inputs = contacts.labelled_inputs(read_contacts(spark, data_dir))
     model = contacts.train_success_model(inputs)
-    model.write().overwrite().save(table_path(spark, data_dir, "contact_success_model"))
+    if model is not None:
+        model.write().overwrite().save(table_path(spark, data_dir, "contact_success_model"))
     return model, inputs
 
 
 def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the success model; return its terms and weights."""
     model, _ = train_and_save(spark, data_dir)
-    return spark.createDataFrame(contacts.model_coefficients(model), "term string, weight double")
+    terms = [] if model is None else contacts.model_coefficients(load_success_model(spark, data_dir))
+    return spark.createDataFrame(terms, "term string, weight double")
 
 
 def load_success_model(spark: SparkSession, data_dir: str) -> PipelineModel:
@@ -49,6 +51,13 @@ def success_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return contacts.score_contacts(model, inputs)
 
 
+def contacts_to_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All contacts still to be called, ranked by the probability that the call succeeds."""
+    model, _ = train_and_save(spark, data_dir)
+    saved = None if model is None else load_success_model(spark, data_dir)
+    return contacts.call_list(saved, read_contacts(spark, data_dir))
+
+
 def uncalled_contacts_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = 250) -> DataFrame:
     """A page of the uncalled contacts in the grid's sort order."""
     rows = contacts.contacts_grid_page(read_contacts(spark, data_dir), page, size)

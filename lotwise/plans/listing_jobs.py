@@ -94,7 +94,8 @@ def processed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     Adverts with no posting year land in their own (null) partition.  The
     returned rows are the snapshot read back.
     """
-    cleaned = cleaned_adverts(spark, data_dir)
+    # Few files a year; a year with many adverts is still split over tasks.
+    cleaned = cleaned_adverts(spark, data_dir).hint("rebalance", F.col("posting_year"))
     return sinks.write_and_read(
         cleaned, table_path(spark, data_dir, "processed_snapshot"), partition_by=["posting_year"]
     )

@@ -17,6 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.operators import history
 from lotwise.operators import regions as region_ops
 from lotwise.operators import revisions
 from lotwise.operators.cleaning import dedupe_listings
@@ -72,6 +73,48 @@ FROM joined GROUP BY model"""
 )
 
 
+def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price and status history of every advert, written as a table that a rerun replaces."""
+    versions = history.listing_history(read_listings(spark, data_dir), read_revisions(spark, data_dir))
+    return sinks.write_and_read(versions, table_path(spark, data_dir, "listing_history"))
+
+
+LISTING_HISTORY_WITH_SQL = (
+    CLEANED_LISTINGS_WITH_SQL
+    + """, versions AS (
+  SELECT DISTINCT ON (listing_id) listing_id, NULL::BIGINT AS revision_id, 'active' AS status, price,
+         scraped_at AS valid_from FROM ingested
+  UNION ALL
+  SELECT DISTINCT ON (revision_id) listing_id, revision_id, status, CASE WHEN isnan(price) THEN NULL ELSE price END,
+         CAST(revised_at AS TIMESTAMPTZ) AT TIME ZONE 'UTC' FROM listing_revisions),
+history AS (
+  SELECT listing_id, CAST(row_number() OVER w AS INTEGER) AS version, revision_id, status,
+         last_value(price IGNORE NULLS) OVER (PARTITION BY listing_id ORDER BY valid_from, revision_id NULLS FIRST
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS price,
+         valid_from, lead(valid_from) OVER w AS valid_to
+  FROM versions WINDOW w AS (PARTITION BY listing_id ORDER BY valid_from, revision_id NULLS FIRST)) """
+)
+LISTING_HISTORY_SQL = LISTING_HISTORY_WITH_SQL + "SELECT * FROM history"
+
+
+def state_prices_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Adverts on the market and their mean price, for every day and state."""
+    return history.daily_state_prices(listing_versions(spark, data_dir), read_listings(spark, data_dir))
+
+
+DAILY_STATE_PRICES_SQL = (
+    LISTING_HISTORY_WITH_SQL
+    + """, days AS (SELECT CAST(unnest(generate_series(date_trunc('day', min(valid_from)), date_trunc('day', max(valid_from)),
+                INTERVAL 1 DAY)) AS DATE) AS day FROM history),
+states AS (SELECT DISTINCT listing_id, upper(state) AS state FROM ingested WHERE state IS NOT NULL)
+SELECT day, state, count(*) AS listing_count, avg(price) AS price
+FROM days JOIN history ON valid_from < day + INTERVAL 1 DAY AND (valid_to IS NULL OR valid_to >= day + INTERVAL 1 DAY)
+JOIN states USING (listing_id)
+WHERE status = 'active' AND price IS NOT NULL AND price <> 0 AND price < 300000
+GROUP BY day, state"""
+)
+
+
 def bucket_of(listing_id: F.Column, buckets: int) -> F.Column:
     """The snapshot bucket of an advert id."""
     return F.pmod(F.xxhash64(listing_id), F.lit(buckets)).cast("int")

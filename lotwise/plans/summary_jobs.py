@@ -424,3 +424,23 @@ def frequent_models(
 ) -> DataFrame:
     """Most listed models with their counts (heavy hitters)."""
     return summaries.heavy_hitters(cleaned_adverts(spark, data_dir), "model", support, error)
+
+
+def ranked_dimension_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean and total price per value of every dimension, each largest first."""
+    return trends.ranked_summaries(trend_view(spark, data_dir))
+
+
+RANKED_SUMMARIES_SQL = (
+    _W
+    + ", "
+    + _DIMENSION_CELLS_SQL.replace(" AND year BETWEEN 2000 AND 2021", "")
+    + """, groups AS (SELECT dimension, key_text, key_num, count(*) AS n, avg(price) AS mean, sum(price) AS total
+  FROM cells GROUP BY dimension, key_text, key_num),
+long AS (SELECT dimension, 'count' AS aggregate, key_text, key_num, CAST(n AS DOUBLE) AS value FROM groups
+  UNION ALL SELECT dimension, 'mean', key_text, key_num, mean FROM groups
+  UNION ALL SELECT dimension, 'sum', key_text, key_num, total FROM groups)
+SELECT dimension, aggregate, row_number() OVER (PARTITION BY dimension, aggregate
+         ORDER BY value DESC, key_text, key_num) AS position, key_text, key_num, value
+FROM long"""
+)

@@ -61,7 +61,7 @@ def cell(value) -> str:
         return "None"
     if isinstance(value, float) and math.isnan(value):
         return "None"
-    if isinstance(value, (pd.Timestamp, datetime.datetime)):
+    if isinstance(value, datetime.date):
         ts = pd.Timestamp(value)
         if ts.tz is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

@@ -68,13 +68,14 @@ def test_repeated_customer_ids_keep_one_row_each(spark):
 
 
 def _newton_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 50) -> np.ndarray:
-    """Maximum-likelihood logistic weights (intercept first) by Newton's method."""
+    """Logistic weights (intercept first) with half their squares as penalty, by Newton's method."""
     x = np.column_stack([np.ones(len(features)), features])
     w = np.zeros(x.shape[1])
+    penalty = np.array([0.0] + [1.0] * features.shape[1])
     for _ in range(steps):
         p = 1.0 / (1.0 + np.exp(-(x @ w)))
-        gradient = x.T @ (labels - p)
-        hessian = (x * (p * (1.0 - p))[:, None]).T @ x
+        gradient = x.T @ (labels - p) - penalty * w
+        hessian = (x * (p * (1.0 - p))[:, None]).T @ x + np.diag(penalty)
         step = np.linalg.solve(hessian, gradient)
         w += step
         if np.max(np.abs(step)) < 1e-12:
@@ -96,3 +97,14 @@ def test_success_model_matches_a_direct_likelihood_fit(spark, medium_dir):
     x = np.column_stack([np.ones(len(features)), features])
     spark_odds = x @ terms.weight.to_numpy()
     assert np.max(np.abs(spark_odds - x @ direct)) <= 1e-3 * max(1.0, np.max(np.abs(x @ direct)))
+    assert terms.weight.to_numpy()[1:] == pytest.approx(direct[1:], abs=1e-4)
+
+
+def test_call_list_ranks_uncalled_contacts_by_success(spark, small_dir):
+    ranked = contact_jobs.contacts_to_call(spark, small_dir).toPandas().sort_values("position")
+    scores = contact_jobs.success_scores(spark, small_dir).toPandas().set_index("customer_id").prob_success
+    contacts = pd.read_parquet(f"{small_dir}/campaign_contacts.parquet")
+    uncalled = contacts[contacts.is_called == "Not Called"].customer_id
+    expected = sorted(uncalled, key=lambda customer: (-scores[customer], customer))
+    assert list(ranked.customer_id) == expected
+    assert list(ranked.position) == list(range(1, len(expected) + 1))
