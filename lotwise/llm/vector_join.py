@@ -6,6 +6,10 @@ blocks in proportion to their dimensions: a pair within the whole distance is
 within its share in at least one block.  So each block runs a range join on a
 grid of cells, and the union of its candidates is verified exactly.  A pair
 counts in the first block whose share it keeps, hence once.
+
+Near copies share their cells however fine the grid is.  A cell with many
+vectors is therefore compared in parts of bounded size, each a task's work by
+itself, and a part returns link counts and a spanning forest, not its pairs.
 """
 
 from __future__ import annotations
@@ -24,8 +28,11 @@ from lotwise.llm.components import connected_components
 BLOCKS = 8
 #: Vectors of one label that a grid cell should hold at most, on average.
 CELL_VECTORS = 20_000
-#: Rows that are compared with a cell at once.
-_CHUNK = 512
+#: Numbers in the vectors of one side of a comparison, on average at most; 8 bytes each.
+PART_VALUES = 1 << 20
+#: Pairs whose distance in one block, and whose whole vectors, are held at once.
+_PAIRS, _WHOLE_PAIRS = 1 << 20, 1 << 14
+_CELL = ("label", "length", "block", "cell")
 
 
 def blocks_of(dimensions: int) -> list[slice]:
@@ -86,36 +93,47 @@ def _cells(cosine: float, grid: int):
     return run
 
 
+def _merged(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, the smallest member of everyone's group, after linking ``a`` with ``b``."""
+    while True:
+        left, right = group[a], group[b]
+        apart = left != right
+        if not apart.any():
+            return group
+        a, b, left, right = a[apart], b[apart], left[apart], right[apart]
+        towards = np.arange(len(group))
+        np.minimum.at(towards, np.maximum(left, right), np.minimum(left, right))
+        while (towards[towards] != towards).any():
+            towards = towards[towards]
+        group = towards[group]
+
+
 def _links(cosine: float):
-    """Map one cell to its searchers' link counts and a spanning forest of the links."""
+    """Map one part of a cell to its searchers' link counts and a spanning forest of the links."""
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         length, block = key[1].as_py(), key[2].as_py()
         search = table.column("search").to_numpy()
-        node, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
+        copies = table.column("copies").to_numpy()
+        names, node = np.unique(table.column("node").to_numpy(), return_inverse=True)
         unit = _unit(np.frombuffer(b"".join(table.column("vector").to_pylist()), dtype=np.float64).reshape(-1, length))
         turned = unit @ rotation(length)
         parts, budgets = blocks_of(length), _budgets(length, cosine)
-        squares = [np.square(turned[:, part]).sum(axis=1) for part in parts]
+        squares = np.square(turned[:, parts[block]]).sum(axis=1)
         here = np.flatnonzero(~search)
         seekers = np.flatnonzero(search)
-        root: dict[int, int] = {}
-
-        def find(x: int) -> int:
-            while root.setdefault(x, x) != x:
-                root[x] = x = root[root[x]]
-            return x
-
-        counted, forest = [], []
-        for start in range(0, len(seekers), _CHUNK):
-            some = seekers[start : start + _CHUNK]
-            apart = squares[block][some][:, None] + squares[block][here][None, :] - 2 * turned[some][:, parts[block]] @ turned[here][:, parts[block]].T
+        total = np.zeros(len(names), dtype=np.int64)
+        group = np.arange(len(names))
+        step = max(1, _PAIRS // max(1, len(here)))
+        for start in range(0, len(seekers), step):
+            some = seekers[start : start + step]
+            apart = squares[some][:, None] + squares[here][None, :] - 2 * turned[some][:, parts[block]] @ turned[here][:, parts[block]].T
             left, right = np.nonzero(apart <= budgets[block] + 1e-12)
             left, right = some[left], here[right]
             keep = node[left] != node[right]
             left, right = left[keep], right[keep]
-            for cut in range(0, len(left), 1 << 16):
-                a, b = left[cut : cut + (1 << 16)], right[cut : cut + (1 << 16)]
+            for cut in range(0, len(left), _WHOLE_PAIRS):
+                a, b = left[cut : cut + _WHOLE_PAIRS], right[cut : cut + _WHOLE_PAIRS]
                 near = np.einsum("ij,ij->i", unit[a], unit[b]) >= cosine
                 a, b = a[near], b[near]
                 gap = np.square(turned[a] - turned[b])
@@ -123,24 +141,30 @@ def _links(cosine: float):
                 for part, budget in zip(parts[:block], budgets):
                     first &= gap[:, part].sum(axis=1) > budget
                 a, b = a[first], b[first]
-                counted += zip(node[a].tolist(), copies[b].tolist())
-                for x, y in zip(node[a].tolist(), node[b].tolist()):
-                    rx, ry = find(x), find(y)
-                    if rx != ry:
-                        root[rx] = ry
-                        forest.append((x, y))
-        total: dict[int, int] = {}
-        for name, number in counted:
-            total[name] = total.get(name, 0) + number
+                np.add.at(total, node[a], copies[b])
+                group = _merged(group, node[a], node[b])
+        counted, joined = np.flatnonzero(total), np.flatnonzero(group != np.arange(len(names)))
         return pa.table({
-            "a": pa.array([*total, *(x for x, _ in forest)], pa.int64()),
-            "b": pa.array([*[None] * len(total), *(y for _, y in forest)], pa.int64()),
-            "links": pa.array([*total.values(), *[0] * len(forest)], pa.int64()),
+            "a": pa.array(np.concatenate([names[counted], names[joined]]), pa.int64()),
+            "b": pa.array([*[None] * len(counted), *names[group[joined]].tolist()], pa.int64()),
+            "links": pa.array(np.concatenate([total[counted], np.zeros(len(joined), np.int64)]), pa.int64()),
         })
 
     return run
 
 
+def _in_parts(cells: DataFrame) -> DataFrame:
+    """``cells`` with columns ``home`` and ``seeker``: every searcher of a cell meets all its vectors in one such part."""
+    parts = lambda rows: F.greatest(F.lit(1), F.ceil(F.count_if(rows) * F.col("length") / PART_VALUES)).cast("int")
+    full = cells.groupBy(*_CELL).agg(parts(~F.col("search")).alias("homes"), parts(F.col("search")).alias("seekers")).where("homes > 1 or seekers > 1")
+    # A full cell stands for thousands of rows, so their list is short.
+    rows = cells.join(F.broadcast(full), [*_CELL], "left").fillna(1, ["homes", "seekers"])
+    own, others = (F.when(F.col("search"), F.col(a)).otherwise(F.col(b)) for a, b in (("seekers", "homes"), ("homes", "seekers")))
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("node"), own).cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), others - 1)))
+    home, seeker = (F.when(F.col("search"), F.col(a)).otherwise(F.col(b)) for a, b in (("other", "own"), ("own", "other")))
+    return rows.select(*cells.columns, home.alias("home"), seeker.alias("seeker"))
+
+
 def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     """Link vectors of one label whose cosine is ``cosine`` or more.
 
@@ -161,13 +185,16 @@ def near_vectors(embeddings: DataFrame, cosine: float = 0.98) -> DataFrame:
     nodes = stored(
         rows.where("usable").groupBy("label", "same").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.any_value("embedding").alias("vector"))
     )
-    largest = nodes.groupBy("label").count().agg(F.max("count")).first()[0] or 1
+    by_label = nodes.groupBy("label").agg(F.count("*").alias("vectors"), F.sum(F.size("vector")).alias("values"))
+    largest, values = (number or 1 for number in by_label.agg(F.max("vectors"), F.max("values")).first())
     # Cells halve the vectors per axis, roughly.
     grid = max(1, ceil(log(max(1, largest / CELL_VECTORS), 2)))
     cells = nodes.mapInArrow(
         _cells(cosine, grid), "label long, length long, block long, cell long, search boolean, node long, copies long, vector binary"
     )
-    found = stored(cells.groupBy("label", "length", "block", "cell").applyInArrow(_links(cosine), "a long, b long, links long"))
+    # No cell is full if a whole label fits in a part.
+    cells = _in_parts(cells) if values > PART_VALUES else cells.withColumns({"home": F.lit(0), "seeker": F.lit(0)})
+    found = stored(cells.groupBy(*_CELL, "home", "seeker").applyInArrow(_links(cosine), "a long, b long, links long"))
     counts = found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     classes = nodes.join(counts, F.col("node") == F.col("a"), "left").join(groups, "node", "left").select(

@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from lotwise.llm import vector_join
 from lotwise.llm.components import connected_components
 from lotwise.llm.shingle_join import SLOTS, index_keys, near_duplicate_groups
 from lotwise.llm.vector_join import near_vectors
@@ -105,7 +109,9 @@ def test_components_of_chains_and_stars(spark):
     assert found == {i: 0 for i in range(61)} | {i: 100 for i in range(100, 160)}
 
 
-def test_vectors_group_as_all_pairs_say(spark):
+@pytest.mark.parametrize("part_values", [vector_join.PART_VALUES, 24 * 20])
+def test_vectors_group_as_all_pairs_say(spark, monkeypatch, part_values):
+    monkeypatch.setattr(vector_join, "PART_VALUES", part_values)
     rng = np.random.default_rng(1)
     centres = rng.standard_normal((12, 24))
     rows = []
@@ -125,3 +131,22 @@ def test_vectors_group_as_all_pairs_say(spark):
         assert found[i]["n_links"] == sum(i in link for link in links)
         assert found[i]["component_id"] == expected[i]
         assert found[i]["kept"] == (expected[i] == i)
+
+
+def test_near_copies_in_one_cell_are_counted_in_bounded_memory():
+    count, length = 1_000, 16
+    vectors = 1 + np.random.default_rng(2).standard_normal((count, length)) * 1e-4
+    rows = pa.table({
+        "search": [False] * count + [True] * count,
+        "node": [*range(count)] * 2,
+        "copies": [1] * (2 * count),
+        "vector": pa.array([x.tobytes() for x in vectors] * 2, pa.binary()),
+    })
+    key = tuple(pa.scalar(x) for x in (0, length, 0, 0))
+    tracemalloc.start()
+    found = vector_join._links(0.98)(key, rows).to_pydict()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [n for n, b in zip(found["links"], found["b"]) if b is None] == [count - 1] * count
+    assert sum(b is not None for b in found["b"]) == count - 1
+    assert peak < 60e6
