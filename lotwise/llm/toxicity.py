@@ -7,7 +7,7 @@ expression thus costs both models the same, and only wording that one class
 favours tells them apart.  A document is compared by the difference of the two
 log-likelihoods per letter, and by the part of it that comes from words far
 likelier in toxic text, per word.  A logistic fit on labelled documents that
-the models have not seen turns both into a probability.
+the models have not seen yet turns both into a probability.
 
 Letters are 32 symbols, so a five-letter table has 2**25 entries whatever the
 corpus: that bounds what is counted per task, sent and broadcast.
@@ -19,8 +19,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.columns import computed, utf8
@@ -146,6 +147,7 @@ class ToxicityModel:
         """Ratios by context and letter, built once per worker."""
         contexts, rows = self.ratios.value
         if _tables.get("of") != id(contexts):
+            _tables.clear()
             table = np.zeros((_CONTEXTS, 32), dtype=np.float32)
             table[contexts] = rows
             _tables.update(of=id(contexts), held=contexts, table=table)
@@ -180,32 +182,39 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = CALIBRATION_DOC
     """Fit the models on the ``documents`` (doc_id, text) that ``labels`` marks.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); a document with several
-    labels is toxic if one says so, and rows with a null are ignored.  Two
-    thirds of the documents, by id, are counted, all of them; the final
-    probability is fitted on about ``sample`` of the others.
+    labels is toxic if one says so, and rows with a null are ignored.  The final
+    probability is fitted on about ``sample`` documents, a third of all at most,
+    with models of the others; then these documents are counted as well.
     """
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(3))
+    share = min(1 / 3, sample / max(1, marks.count()))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
     join = lambda rows, marked: rows.select("doc_id", "text").join(marked, "doc_id").select("text", F.col("toxic").cast("int"))
-    counted = join(documents.where(part < 2), marks.where(part < 2)).mapInArrow(_count, "code long, toxic long, ordinary long")
-    # At most one row per five-letter code, of which there are 2**25.
-    counts = counted.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas()
-    ratios = log_ratios(*(counts[name].to_numpy(dtype=np.int64) for name in ("code", "toxic", "ordinary")))
-    model = ToxicityModel(documents.sparkSession.sparkContext.broadcast(ratios))
+    # About ``sample`` rows, so their texts need no shuffle.
+    few = F.broadcast(marks.where(drawn))
 
-    unseen = marks.where(part == 2)
-    share = min(1.0, sample / max(1, unseen.count()))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000)
+    def counts(chosen: Column, marked: DataFrame) -> pd.DataFrame:
+        counted = join(documents.where(chosen), marked).mapInArrow(_count, "code long, toxic long, ordinary long")
+        # At most one row per five-letter code, of which there are 2**25.
+        return counted.groupBy("code").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary")).toPandas().set_index("code")
+
+    def model_of(counted: pd.DataFrame) -> ToxicityModel:
+        ratios = log_ratios(*(x.to_numpy(dtype=np.int64) for x in (counted.index, counted["toxic"], counted["ordinary"])))
+        return ToxicityModel(documents.sparkSession.sparkContext.broadcast(ratios))
+
+    others, rest = counts(~drawn, marks.where(~drawn)), counts(drawn, few)
+    model = model_of(others)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = evidence(utf8(batch.column("text")), model.table())
             yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1]), batch.column("toxic")], names=["letter", "word", "toxic"])
 
-    rows = join(documents.where((part == 2) & drawn), unseen.where(drawn)).mapInArrow(measure, "letter double, word double, toxic int").toPandas()
+    rows = join(documents.where(drawn), few).mapInArrow(measure, "letter double, word double, toxic int").toPandas()
+    whole = model_of(others.add(rest, fill_value=0))
     if rows["toxic"].nunique() == 2:
-        model.weights = tuple(logistic_fit(rows[["letter", "word"]].to_numpy(), rows["toxic"].to_numpy()).tolist())
-    return model
+        whole.weights = tuple(logistic_fit(rows[["letter", "word"]].to_numpy(), rows["toxic"].to_numpy()).tolist())
+    return whole
 
 
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:

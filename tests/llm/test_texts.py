@@ -74,6 +74,16 @@ def test_toxicity_of_texts_that_the_models_have_not_seen(spark):
     assert all(0 <= row["toxicity"] <= 1 for row in toxicity.score_documents(odd, model).collect())
 
 
+@pytest.mark.parametrize("sample", [5, 20_000])
+def test_every_labelled_text_is_counted(spark, sample):
+    rows = made_up_texts(random.Random(3), 60)
+    rows = [(i, f"{text} {chr(97 + i % 26)}qx{chr(97 + i // 26)}zj", toxic) for i, text, toxic in rows]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    contexts, _ = toxicity.train(frame.select("doc_id", "text"), frame.select("doc_id", "toxic"), sample).ratios.value
+    for _, text, _ in rows:
+        assert np.isin(toxicity.sequences([text.encode()])[0] >> 5, contexts).all()
+
+
 def test_a_text_scores_alike_whatever_stands_before_it():
     table = np.random.default_rng(0).standard_normal((32**4, 32)).astype(np.float32)
     texts = [b"one two", b"", b"three, four!", b"\xc3\xa9t\xc3\xa9 five"]
