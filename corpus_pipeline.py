@@ -38,10 +38,10 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    first = docs.join(kept, "doc_id").dropDuplicates(["doc_id"])
+    """One document of each group of near duplicates: one with the smallest id."""
+    kept = shingle_join.first_of_each_group(docs).toDF("kept_id", "kept_text")
+    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
+    first = docs.join(kept, same).dropDuplicates(["kept_id", "kept_text"])
     return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
 
 

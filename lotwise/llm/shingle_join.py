@@ -57,7 +57,7 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document its set key and size; last, the shingle counts of the task."""
+    """Per document its text's key, set key and size; last, the shingle counts of the task."""
     counts = np.zeros(SLOTS, dtype=np.uint32)
     for batch in batches:
         keys, sizes = [], []
@@ -67,15 +67,18 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # No slot repeats within a set often enough to matter for the order.
             counts[(shingles & np.uint64(SLOTS - 1)).astype(np.int64)] += 1
         yield pa.record_batch(
-            [batch.column("doc_id"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()), pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary())],
-            names=["doc_id", "set_key", "n_shingles", "slice", "counts"],
+            [
+                batch.column("doc_id"), batch.column("text_key"), pa.array(keys, pa.int64()), pa.array(sizes, pa.int64()),
+                pa.nulls(len(keys), pa.int32()), pa.nulls(len(keys), pa.binary()),
+            ],
+            names=["doc_id", "text_key", "set_key", "n_shingles", "slice", "counts"],
         )
     if counts.any():
         parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
         none = pa.nulls(_SLICES, pa.int64())
         yield pa.record_batch(
-            [none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())],
-            names=["doc_id", "set_key", "n_shingles", "slice", "counts"],
+            [none, none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())],
+            names=["doc_id", "text_key", "set_key", "n_shingles", "slice", "counts"],
         )
 
 
@@ -344,10 +347,25 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     ``doc_id`` are each returned; a row with a null ``doc_id`` joins the group of
     its exact copies only.  No pair over the threshold is missed.
     """
+    return _grouped(documents, percent).select("doc_id", "n_shingles", "component_id")
+
+
+def first_of_each_group(documents: DataFrame, percent: int = THRESHOLD_PERCENT) -> DataFrame:
+    """The ``doc_id`` and ``text_key``, which is ``xxhash64(text)``, of one text of each group.
+
+    It is a text with the smallest ``doc_id`` of its group.  Texts that share an
+    id but are not similar are in different groups, and each group has its own.
+    """
+    first = _grouped(documents, percent).where("doc_id = component_id")
+    return first.groupBy("component", "doc_id").agg(F.min("text_key").alias("text_key")).select("doc_id", "text_key").distinct()
+
+
+def _grouped(documents: DataFrame, percent: int) -> DataFrame:
+    """The rows of :func:`near_duplicate_groups`, with a key of their text and of their group."""
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    scanned = stored(texts.mapInArrow(_scan, "doc_id long, set_key long, n_shingles long, slice int, counts binary"))
-    rows = scanned.where("slice is null").select("doc_id", "set_key", "n_shingles")
+    scanned = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_scan, "doc_id long, text_key long, set_key long, n_shingles long, slice int, counts binary"))
+    rows = scanned.where("slice is null").select("doc_id", "text_key", "set_key", "n_shingles")
     parts = scanned.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
     table = np.zeros(SLOTS, dtype=np.uint8)
     for part in parts:
@@ -389,7 +407,8 @@ def near_duplicate_groups(documents: DataFrame, percent: int = THRESHOLD_PERCENT
     group = connected_components(links).withColumnRenamed("node", "set_key")
     named = keepers.join(group, "set_key", "left").select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    classes = named.join(smallest, "component").select("set_key", "component_id")
+    classes = named.join(smallest, "component").select("set_key", "component", "component_id")
     return rows.join(classes, "set_key").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "text_key", "n_shingles", "component",
+        F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
