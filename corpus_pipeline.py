@@ -22,8 +22,6 @@ QUALITY_RULES = tuple(rule for rule in cascade.RULES if rule.name != "few_words"
 
 #: Shares of tokens by language in the training mixture.
 LANGUAGE_SHARES = {"en": 0.51, "de": 0.18, "fr": 0.17, "es": 0.14}
-#: Bounds how often a document is repeated for every use of the least wanted one.
-SMALLEST_RATE = 0.25
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,17 +46,21 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated so that languages meet their token shares.
 
-    Rates are scaled so that the least wanted document is used once: the mixture
-    is reached by repeating scarce languages, and no document is lost.
+    Every document is used once, and the mixture is reached by repeating scarce
+    languages.  The whole grows until the most frequent language, measured by its
+    target, needs no repeats: at most by one over the smallest target.
     """
-    domains = list(LANGUAGE_SHARES)
+    domains, targets = list(LANGUAGE_SHARES), list(LANGUAGE_SHARES.values())
     labelled = jobs.labelled_domains(docs, read_table(spark, sf_dir, "labels"))
     rows = stored(mixing.domain_posteriors(docs.select("text"), labelled, domains))
-    rate = mixing.rate_after(mixing.fit_rates(rows, list(LANGUAGE_SHARES.values())))
-    least = max(rows.agg(F.min(rate)).first()[0] or 1.0, SMALLEST_RATE)
+    held = [x or 0.0 for x in rows.agg(*[F.sum(F.col("tokens") * F.col("posterior")[i]) for i in range(len(domains))]).first()]
+    shares = [x / (sum(held) or 1.0) for x in held]
+    growth = max(share / target for share, target in zip(shares, targets))
+    missing = [max(0.0, growth * target - share) for share, target in zip(shares, targets)]
+    repeats = mixing.rate_after(mixing.fit_rates(rows, missing)) * sum(missing) if sum(missing) > 0 else F.lit(0.0)
     whole = docs.select("text", F.struct("*").alias("row"))
     scored = mixing.domain_posteriors(whole, labelled, domains)
-    times = F.greatest(F.lit(1), mixing.copies(rate / least, F.xxhash64("row")))
+    times = mixing.copies(1 + repeats, F.xxhash64("row"))
     return scored.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")
 
 
