@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.llm import cascade, edit_counts, mixing, packing, shards, shingle_join, token_files, toxicity, vector_join
+from lotwise.llm import cascade, edit_counts, metric_tree, mixing, packing, phrases, shards, shingle_join, token_files, toxicity, vector_join
 from lotwise.llm.columns import computed, read_table, stored
 from lotwise.session import output_root
 
@@ -104,3 +104,14 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents cut and packed into training sequences of 2048 tokens."""
     return packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer_file(), end_id=1)
+
+
+def language_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language, from all documents."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))
+
+
+def closest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return metric_tree.top_matches(embeddings.where("vec_id % 50 = 0"), embeddings)
