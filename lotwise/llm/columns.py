@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -29,6 +31,16 @@ def stored(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """``frame`` as a new Parquet table in the shared folder, which takes less room than a checkpoint.
+
+    The table stays there until the folder is cleared.
+    """
+    path = f"{output_root(frame.sparkSession)}/intermediate/{uuid4().hex}"
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def computed(frame: DataFrame, drop: list[str], added: str, compute) -> DataFrame:
     """``frame`` without the columns ``drop`` and with ``added`` (a schema) from ``compute``.
 

@@ -7,24 +7,32 @@ The distinct chunks and their frequencies stand for the whole corpus: sequences
 counted once in each distinct chunk and weighted by its frequency.  A sequence in an
 overlap belongs to the later chunk only.
 
-Every word thus starts one sequence of up to four words, and the counts of all
-shorter ones are sums over the sequences that they begin.
+A frequent phrase holds frequent pairs of words only.  Pairs are counted first, by
+hash, and a filter of fixed size says which may be frequent.  Each word then starts
+one sequence, which ends after four words or before a rare pair, and the counts of
+all phrases are sums over the sequences that they begin.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwise.llm.columns import stored, utf8
-from lotwise.llm.words import CHUNK_BYTES, hash_runs, windows
+from lotwise.llm.columns import stored, utf8, written
+from lotwise.llm.words import CHUNK_BYTES, hash_runs, mix, windows
 
 #: Most words of a phrase; chunks overlap by one word less.
 LONGEST = 4
+#: Rows that a task sums before it sends them, at least.
+SUMMED_ROWS = 1 << 20
+#: Size of the filter of frequent pairs, 16 MB. Ten million pairs still leave it
+#: sparse; with more, longer sequences travel, and the counts stay the same.
+FILTER_BITS = 1 << 27
 #: One window in this many ends a chunk, on average.
 PERIOD = 16
 #: A to Z in lower case; a tab is a space, and a mark that ends a piece is a line feed.
@@ -79,60 +87,129 @@ def chunks_of(text: bytes, period: int = PERIOD) -> tuple[list[bytes], np.ndarra
     return [text[a:b] for a, b in zip(starts[begins].tolist(), ends[finish].tolist())], last
 
 
+def _summed(columns: dict[str, str], tables: Iterator[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Equal rows of ``tables`` as one row with the sum of their ``times``.
+
+    Some hundred thousand rows are summed at once.  They leave in order, since
+    neighbours with a common beginning take less room in the shuffle.
+    """
+    waiting: list[pa.Table] = []
+
+    def merged() -> list[pa.RecordBatch]:
+        table = pa.concat_tables(waiting).group_by(list(columns)).aggregate([("times", "sum")]).rename_columns([*columns, "times"])
+        table = table.sort_by([(name, "ascending") for name in columns])
+        for at, (name, kind) in enumerate(columns.items()):
+            table = table.set_column(at, name, table.column(name).cast(kind))
+        return table.to_batches(max_chunksize=20_000)
+
+    for table in tables:
+        waiting.append(table)
+        if sum(map(len, waiting)) > SUMMED_ROWS:
+            yield from merged()
+            waiting = []
+    if waiting:
+        yield from merged()
+
+
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct chunks of a batch of texts by language, with their frequencies."""
-    for batch in batches:
-        languages, texts = np.array(batch.column("lang").to_pylist()), utf8(batch.column("text"))
-        for language in np.unique(languages):
-            for segment in segments([texts[i] for i in np.flatnonzero(languages == language)]):
-                chunks, last = chunks_of(segment)
-                yield from _summed(str(language), {"chunk": pa.array(chunks, pa.binary()), "last": pa.array(last, pa.bool_())}, np.ones(len(chunks), np.int64))
-
-
-def _summed(language: str, columns: dict[str, pa.Array], times: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Equal rows of one language as one row with the sum of their ``times``."""
-    table = pa.table({**columns, "times": times}).group_by(list(columns)).aggregate([("times", "sum")]).rename_columns([*columns, "times"])
-    named = table.add_column(0, "lang", pa.array([language] * len(table), pa.string()))
-    for name in ("chunk", "phrase"):
-        if name in columns:
-            named = named.set_column(named.column_names.index(name), name, named.column(name).cast(pa.string()))
-    yield from named.to_batches(max_chunksize=20_000)
-
-
-def _sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From distinct chunks, the sequence of up to four words that each word starts."""
-    for batch in batches:
-        languages, chunks = np.array(batch.column("lang").to_pylist()), utf8(batch.column("chunk"))
-        times, closing = batch.column("times").to_numpy(), batch.column("last").to_numpy(zero_copy_only=False)
-        for language in np.unique(languages):
-            rows = np.flatnonzero(languages == language)
-            text, starts, ends, row = words_of(b"\n".join([chunks[i] for i in rows]))
-            final = np.searchsorted(row, row, side="right") - 1
-            # The last words of a chunk start their sequences in the next one.
-            own = np.flatnonzero(closing[rows][row] | (np.arange(len(row)) + LONGEST - 1 <= final))
-            finish = np.minimum(own + LONGEST - 1, final[own])
-            found = pa.array([text[a:b] for a, b in zip(starts[own].tolist(), ends[finish].tolist())], pa.binary())
-            yield from _summed(str(language), {"phrase": found, "words": pa.array((finish - own + 1).astype(np.int32))}, times[rows][row[own]])
+    """Distinct chunks of texts by language, with their frequencies."""
+
+    def tables() -> Iterator[pa.Table]:
+        for batch in batches:
+            languages, texts = np.array(batch.column("lang").to_pylist()), utf8(batch.column("text"))
+            for language in np.unique(languages):
+                for segment in segments([texts[i] for i in np.flatnonzero(languages == language)]):
+                    chunks, last = chunks_of(segment)
+                    yield pa.table({
+                        "lang": pa.array([str(language)] * len(chunks), pa.string()), "chunk": pa.array(chunks, pa.binary()),
+                        "last": pa.array(last, pa.bool_()), "times": np.ones(len(chunks), np.int64),
+                    })
+
+    yield from _summed({"lang": "string", "chunk": "string", "last": "bool"}, tables())
+
+
+def _pairs(text: bytes, starts: np.ndarray, ends: np.ndarray, row: np.ndarray, languages: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Index of every word that another follows in its chunk, and a hash of both and their language."""
+    words = hash_runs(np.frombuffer(text, dtype=np.uint8), starts, ends)
+    at = np.flatnonzero(row[1:] == row[:-1])
+    codes = languages.dictionary_encode()
+    names = np.array([int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in codes.dictionary.to_pylist()], dtype=np.uint64)
+    return at, mix(words[at] * np.uint64(0x9E3779B97F4A7C15) + words[at + 1] + names[codes.indices.to_numpy()][row[at]])
+
+
+def _counted_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the pairs that start in each chunk, with their frequencies."""
+
+    def tables() -> Iterator[pa.Table]:
+        for batch in batches:
+            text, starts, ends, row = words_of(b"\n".join(utf8(batch.column("chunk"))))
+            at, pairs = _pairs(text, starts, ends, row, batch.column("lang"))
+            own = _own(batch, row)[at]
+            yield pa.table({"pair": pairs[own].view(np.int64), "times": batch.column("times").take(pa.array(row[at[own]]))})
+
+    yield from _summed({"pair": "int64"}, tables())
+
+
+def _own(batch: pa.RecordBatch, row: np.ndarray) -> np.ndarray:
+    """Which words start their sequences in this chunk; the last ones do so in the next chunk."""
+    final = np.searchsorted(row, row, side="right") - 1
+    return batch.column("last").to_numpy(zero_copy_only=False)[row] | (np.arange(len(row)) + LONGEST - 1 <= final)
+
+
+def _sequences(frequent):
+    """Map distinct chunks to the sequence that each word starts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.frombuffer(frequent.value, dtype=np.uint8)
+
+        def tables() -> Iterator[pa.Table]:
+            for batch in batches:
+                text, starts, ends, row = words_of(b"\n".join(utf8(batch.column("chunk"))))
+                at, pairs = _pairs(text, starts, ends, row, batch.column("lang"))
+                follows = np.zeros(len(row) + LONGEST, dtype=bool)
+                follows[at] = np.logical_and(*((bits[place >> 3] >> (place & 7)) & 1 for place in _places(pairs)))
+                # How many words may follow each one, up to the longest phrase.
+                runs = np.cumprod([follows[step : step + len(row)] for step in range(LONGEST - 1)], axis=0)
+                reach = runs.sum(axis=0, dtype=np.int64)
+                own = np.flatnonzero(_own(batch, row))
+                finish, of = own + reach[own], pa.array(row[own])
+                yield pa.table({
+                    "lang": batch.column("lang").take(of), "phrase": pa.array([text[a:b] for a, b in zip(starts[own].tolist(), ends[finish].tolist())], pa.binary()),
+                    "words": (reach[own] + 1).astype(np.int32), "times": batch.column("times").take(of),
+                })
+
+        yield from _summed({"lang": "string", "phrase": "string", "words": "int32"}, tables())
+
+    return run
+
+
+def _places(pairs: np.ndarray) -> list[np.ndarray]:
+    """The two bits of the filter that stand for each pair."""
+    return [(pairs >> np.uint64(shift)).astype(np.int64) & (FILTER_BITS - 1) for shift in (0, 32)]
+
+
+def frequent_pairs(dictionary: DataFrame, fewest: int) -> bytes:
+    """A filter of ``FILTER_BITS`` bits that holds every pair of ``fewest`` occurrences or more."""
+    counts = dictionary.mapInArrow(_counted_pairs, "pair long, times long").groupBy("pair").agg(F.sum("times").alias("times"))
+    places = [F.shiftrightunsigned("pair", shift).bitwiseAND(F.lit(FILTER_BITS - 1)) + 1 for shift in (0, 32)]
+    set_bits = counts.where(F.col("times") >= fewest).select(F.explode(F.array(*places)).alias("place"))
+    pages = set_bits.groupBy(F.bitmap_bucket_number("place").alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    found = bytearray(FILTER_BITS // 8)
+    for page, bits in pages.collect():
+        found[(page - 1) * len(bits) : page * len(bits)] = bits
+    return bytes(found)
 
 
 def phrase_counts(documents: DataFrame, fewest: int) -> DataFrame:
     """Rows (lang, phrase, words, times) for single words and for phrases of ``fewest`` occurrences or more."""
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     parsed = texts.mapInArrow(_parsed, "lang string, chunk string, last boolean, times long")
-    dictionary = parsed.groupBy("lang", "chunk", "last").agg(F.sum("times").alias("times"))
-    started = dictionary.mapInArrow(_sequences, "lang string, phrase string, words int, times long")
-
-    # Sequences that begin with the same three words meet in one task. That settles
-    # the counts of three and four words; shorter ones arrive there partly summed.
-    beginning = lambda words: F.substring_index("phrase", " ", words)
-    met = started.withColumn("head", beginning(LONGEST - 1)).repartition("lang", "head")
-    begun = F.explode(F.array(*[F.when(F.col("words") >= n, F.struct(F.lit(n).alias("words"), beginning(n).alias("phrase"))) for n in range(1, LONGEST + 1)]))
-    partly = (
-        met.select("lang", "head", "times", begun.alias("begun")).where("begun is not null")
-        .groupBy("lang", "head", "begun").agg(F.sum("times").alias("times"))
-        .where((F.col("begun.words") < LONGEST - 1) | (F.col("times") >= fewest))
-    )
-    counts = partly.groupBy("lang", "begun.phrase", "begun.words").agg(F.sum("times").alias("times"))
+    dictionary = written(parsed.groupBy("lang", "chunk", "last").agg(F.sum("times").alias("times")))
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent_pairs(dictionary, fewest))
+    started = dictionary.mapInArrow(_sequences(frequent), "lang string, phrase string, words int, times long")
+    begun = [F.when(F.col("words") >= n, F.struct(F.substring_index("phrase", " ", n).alias("phrase"), F.lit(n).alias("words"))) for n in range(1, LONGEST + 1)]
+    counts = started.select("lang", "times", F.explode(F.array(*begun)).alias("begun")).where("begun is not null")
+    counts = counts.groupBy("lang", "begun.phrase", "begun.words").agg(F.sum("times").alias("times"))
     return counts.where((F.col("words") == 1) | (F.col("times") >= fewest))
 
 
