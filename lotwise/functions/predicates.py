@@ -1,9 +1,8 @@
 """Structured column filters, as a data grid offers them.
 
 A filter is a list of ``(column, op, value)`` triples combined with AND.  Each
-triple becomes a Spark column predicate; on plain stored columns comparisons
-reach the Parquet scan, on cleaned columns they apply after it.  A null cell
-fails every operator except ``blank``.
+triple becomes a Spark column predicate.  A null cell fails every operator except
+``blank``.
 """
 
 from __future__ import annotations
@@ -46,6 +45,21 @@ def predicate(column: str, op: str, value: object = None) -> Column:
     return F.coalesce(expr, F.lit(False))
 
 
+def before_cleaning(filters: Iterable[Sequence[object]], columns: Sequence[str]) -> Column:
+    """What ``filters`` ask of stored ``columns``, in a form that Parquet can use to skip data.
+
+    Cleaning turns some values of these columns into nulls, which fail the same
+    filters, so this keeps every row that passes them afterwards.
+    """
+    result = F.lit(True)
+    for column, op, *rest in filters:
+        if column in columns and op in _COMPARISONS:
+            result = result & _COMPARISONS[op](F.col(column), F.lit(rest[0]))
+        elif column in columns and op == "contains":
+            result = result & F.col(column).contains(F.lit(str(rest[0])))
+    return result
+
+
 def all_of(filters: Iterable[Sequence[object]]) -> Column:
     """AND of filter triples; true when there are none."""
     result = F.lit(True)

@@ -93,19 +93,17 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "position"
     return numbered.select(name, *df.columns)
 
 
-def table_sort(
-    df: DataFrame, spec: Sequence[tuple[str, str]], unique_key: str = "listing_id"
-) -> DataFrame:
-    """The whole table sorted by ``spec``, with its 1-based ``position``."""
+def table_sort(df: DataFrame, spec: Sequence[tuple[str, str]], unique_key: str) -> DataFrame:
+    """The whole table sorted by ``spec``, then by ``unique_key``, with its 1-based ``position``."""
     return with_position(df, sort_order(spec, unique_key))
 
 
 def table_page(
     df: DataFrame,
     spec: Sequence[tuple[str, str]],
+    unique_key: str,
     page: int,
     size: int = 250,
-    unique_key: str = "listing_id",
 ) -> DataFrame:
     """Page ``page`` (zero-based) of ``size`` rows of the sorted table.
 

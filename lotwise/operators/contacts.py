@@ -127,4 +127,4 @@ def contacts_grid_page(contacts: DataFrame, page: int = 0, size: int = 250) -> D
         "customer_id", "age", "job_transformed", "poutcome", "is_called"
     )
     spec = [("age", "desc"), ("job_transformed", "asc"), ("customer_id", "asc")]
-    return table_page(uncalled, spec, page, size)
+    return table_page(uncalled, spec, "customer_id", page, size)

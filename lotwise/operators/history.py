@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.functions.missing import number_or_null
-from lotwise.operators.cleaning import price_rule
+from lotwise.operators.browse import with_position
+from lotwise.operators.cleaning import PRICE_CAP, price_rule
 from lotwise.operators.revisions import ACTIVE
 from lotwise.operators.summaries import COUNT
 
@@ -84,3 +85,50 @@ def daily_state_prices(history: DataFrame, adverts: DataFrame) -> DataFrame:
         COUNT,
         (F.col("amount").cast("double") / F.col(COUNT)).alias("price"),
     )
+
+
+def reposted_vehicles(listings: DataFrame) -> DataFrame:
+    """Adverts of vehicles that were advertised more than once, in order, with the change of price.
+
+    Adverts with the same VIN show the same vehicle; case and spaces around it do not
+    matter, and adverts without one are left out.  ``listings`` may hold copies of an
+    advert.  An advert whose price fails the cleaning rule keeps its place with a null price.
+    """
+    vin = F.upper(F.trim("VIN"))
+    price = F.when(price_rule(F.col("price")), F.col("price"))
+    adverts = listings.select("listing_id", vin.alias("vin"), "scraped_at", price.alias("price")).where(F.col("vin") != "")
+    order = Window.partitionBy("vin").orderBy("scraped_at", "listing_id")
+    numbered = adverts.dropDuplicates(["listing_id"]).select(
+        "listing_id", "vin", F.row_number().over(order).cast("int").alias("advert_number"), "scraped_at", "price",
+        F.lag("listing_id").over(order).alias("previous_listing_id"), (F.col("price") - F.lag("price").over(order)).alias("price_change"),
+        F.lead("listing_id").over(order).alias("_next"),
+    )
+    return numbered.where("previous_listing_id is not null or _next is not null").drop("_next")
+
+
+def sale_discounts(versions: DataFrame, listings: DataFrame) -> DataFrame:
+    """Per vehicle model, how far sold adverts came down from their first price.
+
+    ``versions`` is :func:`listing_history`.  An advert's first and last price are those
+    of its earliest and latest version up to its first sale; it counts if both are above
+    0 and below the cap.  The median is read off a global order of the discounts,
+    so a model with very many sales is no load for one task.
+    """
+    own = Window.partitionBy("listing_id")
+    sale = F.min(F.when(F.col("status") == "sold", F.col("version"))).over(own)
+    until_sale = versions.withColumn("sale", sale).where(F.col("version") <= F.col("sale"))
+    usable = (F.col("price") > 0) & (F.col("price") < PRICE_CAP)
+    priced = until_sale.where(usable).groupBy("listing_id").agg(
+        F.min_by("price", "version").alias("first_price"), F.max_by("price", "version").alias("last_price")
+    )
+    models = listings.where(F.col("model").isNotNull()).select("listing_id", "model").dropDuplicates(["listing_id"])
+    sold = priced.join(models, "listing_id").select(
+        "model", (F.col("last_price") < F.col("first_price")).alias("reduced"), (1 - F.col("last_price") / F.col("first_price")).alias("discount")
+    )
+    placed = with_position(sold, [F.asc("model"), F.asc("discount")])
+    totals = placed.groupBy("model").agg(
+        F.count(F.lit(1)).alias("sold_count"), F.count_if("reduced").alias("reduced_count"), F.min("position").alias("start")
+    )
+    middle = F.array(*[F.col("start") + F.floor((F.col("sold_count") - 1 + more) / 2) for more in (0, 1)])
+    medians = totals.withColumn("position", F.explode(middle)).join(placed.select("position", "discount"), "position")
+    return medians.groupBy("model", "sold_count", "reduced_count").agg(F.avg("discount").alias("median_discount"))

@@ -103,14 +103,39 @@ def merge_state(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
+def news_for(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of ``incoming`` that tell a stored ``snapshot`` something new.
+
+    ``incoming`` has snapshot rows: adverts, changes, or both.  A row is news if its
+    id is not stored yet, or its advert or a later change is missing there.
+    """
+    stored = snapshot.select("listing_id", *[F.col(c).alias(f"_{c}") for c in ("base_price", "latest", "priced")])
+    later = lambda c: F.col(c).isNotNull() & (F.col(f"_{c}").isNull() | (F.col(c) > F.col(f"_{c}")))
+    arrived = F.col("base_price").isNotNull() & F.col("_base_price").isNull()
+    return incoming.join(stored, "listing_id", "left").where(arrived | later("latest") | later("priced")).select(*incoming.columns)
+
+
+def folded(snapshot: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Snapshot rows and ``incoming`` ones as one row per advert.
+
+    Changes of an advert that has not arrived yet wait in a row without a base
+    price.  Every part is a maximum, so order and repeats do not matter.
+    """
+    rows = snapshot.unionByName(incoming)
+    keys = [c for c in snapshot.columns if c not in ("base_price", "latest", "priced")]
+    return rows.groupBy(*keys).agg(*[F.max(c).alias(c) for c in ("base_price", "latest", "priced")])
+
+
 def snapshot_view(snapshot: DataFrame, cap: float = PRICE_CAP) -> DataFrame:
     """The visible adverts of a merged snapshot.
 
     An advert whose latest status is sold, expired or deleted is gone; the
     price becomes the latest revised price, its bucket is derived again, and
     the cleaning price rule applies again.  Adverts never revised are
-    ``active`` with a null ``revised_at``.
+    ``active`` with a null ``revised_at``.  Changes that wait for their advert
+    (no base price) show nothing.
     """
+    snapshot = snapshot.where(F.col("base_price").isNotNull())
     price = F.coalesce(F.col("priced.price"), F.col("base_price"))
     status = F.coalesce(F.col("latest.status"), F.lit(ACTIVE))
     visible = snapshot.where(~status.isin(*REMOVED_STATUSES) & price_rule(price, cap))

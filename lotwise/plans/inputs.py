@@ -7,34 +7,50 @@ expressions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.missing import MISSING_TOKENS, apply_missing_rules
+from lotwise.functions.predicates import all_of, before_cleaning
 from lotwise.operators.cleaning import (
     UNUSED_COLUMNS,
     clean_listings,
     dimension_measure_view,
     price_rule,
 )
+from lotwise.operators.trends import YEAR_WINDOW
 from lotwise.sources.tables import RAW_LISTING_SCHEMA, read_raw_listings
 
+# Columns in which cleaning only turns missing values into nulls.
+UNCHANGED_COLUMNS = tuple(name for name in RAW_LISTING_SCHEMA.fieldNames() if name not in ("state", "posting_date"))
+
 
-def cleaned_adverts(spark: SparkSession, data_dir: str, keep_condition: bool = False) -> DataFrame:
-    """Cleaned adverts of ``data_dir``.
+def cleaned_adverts(
+    spark: SparkSession, data_dir: str, keep_condition: bool = False, filters: Iterable[Sequence[object]] = ()
+) -> DataFrame:
+    """Cleaned adverts of ``data_dir`` that pass the ``filters`` (see :func:`all_of`).
 
     The price rule is applied to the raw column first, where Parquet can use
     it to skip data (it rejects NaN as well), then the missing-value rules and
-    the cleaning run as one projection.
+    the cleaning run as one projection.  Filters on stored columns go the same way
+    before they are applied to the cleaned rows.
     """
-    raw = read_raw_listings(spark, data_dir).where(price_rule(F.col("price")))
+    filters = list(filters)
+    raw = read_raw_listings(spark, data_dir).where(price_rule(F.col("price"))).where(before_cleaning(filters, UNCHANGED_COLUMNS))
     drops = tuple(c for c in UNUSED_COLUMNS if not (keep_condition and c == "condition"))
-    return clean_listings(apply_missing_rules(raw), drops=drops)
+    return clean_listings(apply_missing_rules(raw), drops=drops).where(all_of(filters))
+
+
+def trend_view(spark: SparkSession, data_dir: str, filters: Iterable[Sequence[object]] = ()) -> DataFrame:
+    """The sixteen dashboard dimensions and the price of every cleaned advert that passes ``filters``."""
+    return dimension_measure_view(cleaned_adverts(spark, data_dir, True, filters))
 
 
-def trend_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sixteen dashboard dimensions and the price of every cleaned advert."""
-    return dimension_measure_view(cleaned_adverts(spark, data_dir, keep_condition=True))
+def model_years(first: int = YEAR_WINDOW[0], last: int = YEAR_WINDOW[1]) -> list[tuple[str, str, int]]:
+    """Filters for the model years of the yearly trends, both ends included."""
+    return [("year", ">=", first), ("year", "<=", last)]
 
 
 # ---------------------------------------------------------------------------

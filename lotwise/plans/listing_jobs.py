@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions.encoding import SIZE_LEVELS, TITLE_STATUS_LEVELS, ordinal_code
-from lotwise.operators import browse, cleaning, trends
-from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, trend_view
+from lotwise.operators import browse, cleaning
+from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, model_years, trend_view
 from lotwise.session import table_path
 from lotwise.sources import delimited, sinks
 from lotwise.sources.tables import read_listings, read_raw_listings
@@ -65,10 +65,9 @@ CLEANED_LISTINGS_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM cleaned"
 def year_window_adverts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts of model years 2000 to 2021, both ends included.
 
-    The window the yearly trends apply; a null model year is outside it.  The
-    missing-value rules come first, so the bounds are applied after the scan.
+    The window the yearly trends apply; a null model year is outside it.
     """
-    return cleaned_adverts(spark, data_dir).where(trends.in_year_window(F.col("year")))
+    return cleaned_adverts(spark, data_dir, filters=model_years())
 
 
 YEAR_WINDOW_FILTER_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM cleaned WHERE year BETWEEN 2000 AND 2021"
@@ -147,7 +146,7 @@ FROM cleaned_c"""
 
 def prefiltered_trend_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trend view restricted to model years after 2000 and non-zero prices."""
-    return cleaning.trend_prefilter(trend_view(spark, data_dir))
+    return cleaning.trend_prefilter(trend_view(spark, data_dir, [("year", ">", 2000)]))
 
 
 TREND_PREFILTER_SQL = TREND_VIEW_SQL + " WHERE year > 2000 AND price <> 0"
@@ -190,8 +189,7 @@ SELECT_COLUMNS_SQL = (
 
 def grid_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grid's sample column filters, combined with AND."""
-    filtered = browse.table_filter(cleaned_adverts(spark, data_dir), GRID_FILTER)
-    return filtered.select("listing_id", "model", "price", "posting_date", "size")
+    return cleaned_adverts(spark, data_dir, filters=GRID_FILTER).select("listing_id", "model", "price", "posting_date", "size")
 
 
 TABLE_FILTER_SQL = (
@@ -205,7 +203,7 @@ WHERE price >= 5000 AND price <= 20000 AND contains(model, 'o')
 def grid_sort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned advert numbered in the grid's sort order."""
     cleaned = cleaned_adverts(spark, data_dir).select("listing_id", "price", "year")
-    return browse.table_sort(cleaned, GRID_SORT)
+    return browse.table_sort(cleaned, GRID_SORT, "listing_id")
 
 
 TABLE_SORT_SQL = (
@@ -219,7 +217,7 @@ TABLE_SORT_SQL = (
 def grid_page(spark: SparkSession, data_dir: str, page: int = 1, size: int = 100) -> DataFrame:
     """One page of the sorted grid (zero-based page number)."""
     cleaned = cleaned_adverts(spark, data_dir).select("listing_id", "price", "year")
-    return browse.table_page(cleaned, GRID_SORT, page, size)
+    return browse.table_page(cleaned, GRID_SORT, "listing_id", page, size)
 
 
 TABLE_PAGE_SQL = (

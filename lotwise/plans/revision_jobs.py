@@ -6,8 +6,9 @@ chosen from the size of the adverts when the snapshot is created, so a bucket
 stays a few million rows however large the table grows, and it is stored
 with the table (in its ``_layout`` folder, which Parquet readers skip).  A
 merge rewrites only the buckets its changes touch (dynamic partition
-overwrite); removed adverts stay as tombstones (their latest status says so),
-which keeps the merge idempotent and order-independent.
+overwrite); removed adverts stay as tombstones (their latest status says so), and
+changes of adverts not seen yet wait for them, which keeps the merge idempotent and
+order-independent.
 """
 
 from __future__ import annotations
@@ -17,14 +18,15 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.functions.missing import apply_missing_rules
 from lotwise.operators import history
 from lotwise.operators import regions as region_ops
 from lotwise.operators import revisions
-from lotwise.operators.cleaning import dedupe_listings
+from lotwise.operators.cleaning import dedupe_listings, price_rule
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts
 from lotwise.session import output_root, path_exists, table_path
 from lotwise.sources import sinks
-from lotwise.sources.tables import read_listings, read_regions, read_revisions
+from lotwise.sources.tables import read_listings, read_raw_listings, read_regions, read_revisions
 
 # Fewest buckets of a snapshot, and the rows one bucket holds before another
 # is added (about 4 million short rows make Parquet files of a few hundred MB).
@@ -134,6 +136,12 @@ def snapshot_buckets(spark: SparkSession, path: str) -> int:
     return int(spark.read.schema("buckets INT").json(_layout_path(path)).first()["buckets"])
 
 
+def _write_buckets(rows: DataFrame, path: str, replaced: str) -> None:
+    """Write snapshot rows, one file a bucket, over the whole table (``static``) or their buckets (``dynamic``)."""
+    writer = rows.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", replaced)
+    writer.partitionBy("bucket").parquet(path)
+
+
 def create_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, buckets: int | None = None) -> None:
     """Write the base snapshot: one row per cleaned advert, no changes applied.
 
@@ -147,7 +155,7 @@ def create_snapshot(spark: SparkSession, cleaned: DataFrame, path: str, buckets:
     base = revisions.snapshot_base(dedupe_listings(cleaned)).withColumn(
         "bucket", bucket_of(F.col("listing_id"), buckets)
     )
-    sinks.write_table(base, path, partition_by=["bucket"])
+    _write_buckets(base, path, "static")
     spark.createDataFrame([(buckets,)], "buckets INT").coalesce(1).write.mode("overwrite").json(_layout_path(path))
 
 
@@ -171,37 +179,44 @@ def touched_buckets(spark: SparkSession, path: str, keyed_changes: DataFrame) ->
     return spark.read.parquet(path).where(F.col("bucket").isin(touched))
 
 
-def merge_changes(spark: SparkSession, path: str, changes: DataFrame) -> None:
-    """Merge per-advert revision state into the snapshot at ``path``, in place.
+def merge_changes(spark: SparkSession, path: str, incoming: DataFrame) -> None:
+    """Merge revision state, adverts or both into the snapshot at ``path``, in place.
 
-    Only the buckets holding changed adverts are read and rewritten, bucketed
-    with the count stored in the snapshot's layout.  The merged rows are
-    checkpointed before the overwrite, so the write never reads from the files
-    it replaces.
+    Only the buckets that ``incoming`` touches are read, and only those it changes
+    are rewritten, bucketed with the count stored in the snapshot's layout.  The
+    merged rows are checkpointed before the overwrite, so the write never reads
+    from the files it replaces.
     """
     output_root(spark)  # makes sure a checkpoint folder is configured
-    keyed = changes.withColumn("bucket", bucket_of(F.col("listing_id"), snapshot_buckets(spark, path)))
+    if "base_price" not in incoming.columns:
+        incoming = incoming.withColumn("base_price", F.lit(None).cast("double"))
+    keyed = incoming.withColumn("bucket", bucket_of(F.col("listing_id"), snapshot_buckets(spark, path)))
     stored = touched_buckets(spark, path, keyed)
     if stored is None:
         return
-    merged = revisions.merge_state(stored, keyed.drop("bucket")).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    news = revisions.news_for(stored, keyed).checkpoint(eager=True)
+    stored = touched_buckets(spark, path, news)
+    if stored is not None:
+        _write_buckets(revisions.folded(stored, news).checkpoint(eager=True), path, "dynamic")
+
+
+def add_adverts(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Bring the snapshot at ``path`` up to the cleaned adverts of ``data_dir``; it is created if missing."""
+    cleaned = cleaned_adverts(spark, data_dir)
+    if snapshot_exists(spark, path):
+        merge_changes(spark, path, revisions.snapshot_base(dedupe_listings(cleaned)))
+    else:
+        create_snapshot(spark, cleaned, path)
 
 
 def upserted_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned adverts after merging the whole change feed, in place.
 
-    The snapshot table is created on first use; rerunning with the same feed
-    leaves it unchanged.
+    Each run adds the adverts that are new.  Changes may come before their advert;
+    they take effect once it arrives.  Rerunning with the same tables writes nothing.
     """
     path = table_path(spark, data_dir, "listing_snapshot")
-    if not snapshot_exists(spark, path):
-        create_snapshot(spark, cleaned_adverts(spark, data_dir), path)
+    add_adverts(spark, data_dir, path)
     merge_changes(spark, path, revisions.revision_state(read_revisions(spark, data_dir)))
     return revisions.snapshot_view(spark.read.parquet(path))
 
@@ -232,7 +247,9 @@ WHERE status NOT IN ('sold', 'expired', 'deleted') AND price IS NOT NULL AND pri
 
 def region_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Adverts and mean price per known market region."""
-    return region_ops.region_price_summary(read_listings(spark, data_dir), read_regions(spark, data_dir))
+    # The price rule goes first, so that Parquet can skip data by it.
+    usable = apply_missing_rules(read_raw_listings(spark, data_dir).where(price_rule(F.col("price"))))
+    return region_ops.region_price_summary(usable, read_regions(spark, data_dir))
 
 
 REGION_PRICE_SUMMARY_SQL = (

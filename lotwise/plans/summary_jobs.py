@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lotwise.functions.buckets import PRICE_BUCKETS, YEAR_BUCKETS
 from lotwise.operators import summaries, trends
 from lotwise.operators.summaries import COUNT
-from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, trend_view
+from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, model_years, trend_view
 
 _W = CLEANED_LISTINGS_WITH_SQL
 
@@ -70,7 +70,7 @@ FROM cleaned WHERE state IS NOT NULL GROUP BY state"""
 
 def yearly_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population deviation of price per model year, 2000 to 2021."""
-    return trends.price_trend(cleaned_adverts(spark, data_dir), "year")
+    return trends.price_trend(cleaned_adverts(spark, data_dir, filters=model_years()), "year")
 
 
 PRICE_TREND_SQL = (
@@ -168,7 +168,7 @@ ORDER BY price DESC, manufacturer LIMIT 5"""
 
 def price_bucket_summary(spark: SparkSession, data_dir: str, max_price: float = 15000.0) -> DataFrame:
     """Count, sum and mean per price bucket over adverts up to ``max_price``; empty buckets kept."""
-    rows = cleaned_adverts(spark, data_dir).where(F.col("price") <= F.lit(max_price))
+    rows = cleaned_adverts(spark, data_dir, filters=[("price", "<=", max_price)])
     return summaries.bucket_summary(rows, PRICE_BUCKETS, "price").select(
         "position", "price_range", COUNT, "price_sum", "price_mean"
     )
@@ -189,7 +189,7 @@ FROM labels l LEFT JOIN agg a ON a.price_range = l.price_range"""
 
 def yearly_price_error_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price plus and minus one population deviation per model year."""
-    return trends.price_error_band(trends.price_trend(cleaned_adverts(spark, data_dir), "year"))
+    return trends.price_error_band(trends.price_trend(cleaned_adverts(spark, data_dir, filters=model_years()), "year"))
 
 
 PRICE_ERROR_BAND_SQL = (
@@ -202,7 +202,7 @@ FROM cleaned WHERE year BETWEEN 2000 AND 2021 GROUP BY year"""
 
 def price_by_year_and_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean price and count per (model year, manufacturer), years 2000 to 2021."""
-    return trends.price_trend_given(trend_view(spark, data_dir), "manufacturer")
+    return trends.price_trend_given(trend_view(spark, data_dir, model_years()), "manufacturer")
 
 
 PRICE_TREND_GIVEN_SQL = (
@@ -214,13 +214,13 @@ WHERE year BETWEEN 2000 AND 2021 AND manufacturer IS NOT NULL GROUP BY year, man
 
 def manufacturer_price_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One year-ordered price curve per manufacturer."""
-    given = trends.price_trend_given(trend_view(spark, data_dir), "manufacturer")
+    given = trends.price_trend_given(trend_view(spark, data_dir, model_years()), "manufacturer")
     return trends.price_series(given, "manufacturer")
 
 
 def price_series_by_every_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One year-ordered price curve per value of every dimension but the model year."""
-    return trends.price_series_all_dimensions(trend_view(spark, data_dir))
+    return trends.price_series_all_dimensions(trend_view(spark, data_dir, model_years()))
 
 
 def dimension_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from lotwise.functions.missing import apply_missing_rules
+from lotwise.session import path_exists
 
 # The scraper's advert export, as stored.  ``year`` arrives as a double.
 RAW_LISTING_SCHEMA = T.StructType(
@@ -93,19 +94,17 @@ CONTACT_SCHEMA = T.StructType(
 )
 
 
-def table_location(data_dir: str, name: str) -> str:
-    """Location of table ``name`` in ``data_dir``: ``name.parquet`` or ``name``."""
-    with_suffix = os.path.join(data_dir, f"{name}.parquet")
-    if "://" in data_dir or os.path.exists(with_suffix):
-        return with_suffix
-    return os.path.join(data_dir, name)
+def table_location(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Location of table ``name`` in ``data_dir``, a path or a URI: ``name.parquet`` or else ``name``."""
+    plain = f"{data_dir.rstrip('/')}/{name}"
+    return f"{plain}.parquet" if path_exists(spark, f"{plain}.parquet") else plain
 
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, schema: T.StructType
 ) -> DataFrame:
     """Batch read of one table under its declared schema."""
-    return spark.read.schema(schema).parquet(table_location(data_dir, name))
+    return spark.read.schema(schema).parquet(table_location(spark, data_dir, name))
 
 
 def stream_table(
@@ -120,7 +119,7 @@ def stream_table(
     A file source watches a folder.  When the table is a single file, the
     stream watches its folder and admits only that file name.
     """
-    location = table_location(data_dir, name)
+    location = table_location(spark, data_dir, name)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -29,6 +29,7 @@ from lotwise.operators import cleaning, recommend
 from lotwise.operators.summaries import COUNT
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL
 from lotwise.session import checkpoint_path, path_exists, table_path
+from lotwise.sources import versions
 from lotwise.sources.tables import RAW_LISTING_SCHEMA, stream_table
 
 # An advert scraped more than this long after its posting counts as late.
@@ -156,10 +157,9 @@ def stream_unique_listings(
     return spark.read.schema(schema).parquet(path)
 
 
-def _overwrite_each_batch(path: str, finish: Callable[[DataFrame], DataFrame] | None = None):
+def _overwrite_each_batch(path: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        result = finish(batch) if finish is not None else batch
-        result.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(path)
 
     return write_batch
 
@@ -188,33 +188,29 @@ def stream_model_fit(
 ) -> DataFrame:
     """Recommender parameters kept current from the stream.
 
-    The per-model running statistics cover every model; each batch publishes
-    the fit (the cut to the most listed models and the rates) computed from
-    the running totals, so the published table always matches a batch fit
-    over everything seen so far.
+    The running states per model and manufacturer cover every model; each batch
+    publishes the fit (the merged states, the cut to the most listed models and the
+    rates), so the published table always matches a batch fit over everything seen
+    so far.  :func:`streamed_fit` gives it to scoring.
     """
-    cleaned = cleaning.clean_listings(advert_stream(spark, data_dir, max_files_per_trigger))
-    running = (
-        cleaned.where(F.col("model").isNotNull())
-        .groupBy("model")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.avg("price").alias("price_mean"),
-            F.stddev_samp("price").alias("price_std"),
-            F.min("posting_date").alias("first_posted"),
-            F.max("posting_date").alias("last_posted"),
-        )
-    )
-    path = table_path(spark, data_dir, "stream_model_fit")
-    sink = _overwrite_each_batch(path, lambda batch: recommend.finish_fit(batch).select(*recommend.FIT_COLUMNS))
-    _run(_start(running, checkpoint_path(spark, data_dir, "stream_model_fit"), sink, mode="complete"))
-    schema = (
-        "model string, n bigint, price_mean double, price_std double, first_posted timestamp, "
-        "last_posted timestamp, span_minutes bigint, posting_rate double"
-    )
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    running = recommend.model_makes(cleaning.clean_listings(advert_stream(spark, data_dir, max_files_per_trigger)))
+    root = table_path(spark, data_dir, "stream_model_fit")
+
+    def publish_fit(batch: DataFrame, batch_id: int) -> None:
+        folder = versions.write_version({"fit": recommend.finish_fit(recommend.merged_models(batch))}, root)
+        versions.publish(batch.sparkSession, folder)
+
+    _run(_start(running, checkpoint_path(spark, data_dir, "stream_model_fit"), publish_fit, mode="complete"))
+    return streamed_fit(spark, data_dir).select(*recommend.FIT_COLUMNS)
+
+
+def streamed_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fit that the stream published last, with all columns that scoring needs."""
+    folder = versions.latest(spark, table_path(spark, data_dir, "stream_model_fit"))
+    if folder is None:
+        empty = cleaning.clean_listings(apply_missing_rules(spark.createDataFrame([], RAW_LISTING_SCHEMA)))
+        return recommend.model_fit(empty)
+    return spark.read.parquet(f"{folder}/fit")
 
 
 def is_late(scraped_at: F.Column, posted_at: F.Column, days: int = LATE_AFTER_DAYS) -> F.Column:

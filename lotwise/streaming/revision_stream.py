@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators import revisions
-from lotwise.plans.inputs import cleaned_adverts
-from lotwise.plans.revision_jobs import create_snapshot, merge_changes, snapshot_exists
+from lotwise.plans.revision_jobs import add_adverts, merge_changes
 from lotwise.session import checkpoint_path, table_path
 from lotwise.sources.tables import REVISION_SCHEMA, stream_table
 
@@ -20,10 +19,13 @@ from lotwise.sources.tables import REVISION_SCHEMA, stream_table
 def stream_revision_upsert(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Apply the change feed to the snapshot as changes arrive; return the visible adverts."""
+    """Apply the change feed to the snapshot as changes arrive; return the visible adverts.
+
+    Adverts that are new since the last run are added first; a change that comes
+    before its advert waits for it.
+    """
     path = table_path(spark, data_dir, "stream_listing_snapshot")
-    if not snapshot_exists(spark, path):
-        create_snapshot(spark, cleaned_adverts(spark, data_dir), path)
+    add_adverts(spark, data_dir, path)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         merge_changes(batch.sparkSession, path, revisions.revision_state(batch))

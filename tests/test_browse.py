@@ -32,7 +32,7 @@ def brute_force_order(rows):
 
 
 def test_positions_follow_the_sort_exactly(table):
-    numbered = browse.table_sort(table, SPEC).collect()
+    numbered = browse.table_sort(table, SPEC, "listing_id").collect()
     by_position = [r.listing_id for r in sorted(numbered, key=lambda r: r.position)]
     assert sorted(r.position for r in numbered) == list(range(1, len(numbered) + 1))
     assert by_position == brute_force_order(table.collect())
@@ -41,10 +41,10 @@ def test_positions_follow_the_sort_exactly(table):
 @pytest.mark.parametrize("spec", [SPEC, [("year", "asc")]])
 def test_pages_cover_the_table_once(table, spec):
     n, size = table.count(), 70
-    stored = browse.table_sort(table, spec).cache()
+    stored = browse.table_sort(table, spec, "listing_id").cache()
     seen = []
     for page in range((n + size - 1) // size + 1):
-        rows = browse.table_page(table, spec, page, size).orderBy("position").collect()
+        rows = browse.table_page(table, spec, "listing_id", page, size).orderBy("position").collect()
         assert rows == browse.stored_page(stored, page, size).orderBy("position").collect()
         assert [r.position for r in rows] == list(range(page * size + 1, min(n, (page + 1) * size) + 1))
         seen += [r.listing_id for r in rows]

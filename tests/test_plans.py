@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from lotwise.plans import listing_jobs, recommend_jobs, summary_jobs
+import pytest
+
+from lotwise.plans import listing_jobs, recommend_jobs, revision_jobs, summary_jobs
 
 
 def plan(df) -> str:
@@ -60,3 +62,34 @@ def test_time_to_sale_join_reuses_the_key_partitioning(spark, small_dir):
     assert text.count("Exchange hashpartitioning(listing_id") == 2
     assert text.count("Exchange hashpartitioning(model") == 1
     assert "partial_count" in text
+
+
+@pytest.mark.parametrize("job, bounds", [
+    (listing_jobs.year_window_adverts, ["GreaterThanOrEqual(year,2000.0)", "LessThanOrEqual(year,2021.0)"]),
+    (listing_jobs.grid_filter, ["GreaterThanOrEqual(price,5000.0)", "LessThanOrEqual(price,20000.0)", "StringContains(model,o)"]),
+    (listing_jobs.prefiltered_trend_view, ["GreaterThan(year,2000.0)"]),
+    (summary_jobs.price_bucket_summary, ["LessThanOrEqual(price,15000.0)"]),
+    (summary_jobs.yearly_price_trend, ["GreaterThanOrEqual(year,2000.0)", "LessThanOrEqual(year,2021.0)"]),
+    (summary_jobs.yearly_price_error_band, ["GreaterThanOrEqual(year,2000.0)"]),
+    (summary_jobs.price_by_year_and_manufacturer, ["GreaterThanOrEqual(year,2000.0)"]),
+    (summary_jobs.manufacturer_price_series, ["GreaterThanOrEqual(year,2000.0)"]),
+    (summary_jobs.price_series_by_every_dimension, ["GreaterThanOrEqual(year,2000.0)"]),
+    (revision_jobs.region_prices, ["LessThan(price,300000.0)"]),
+])
+def test_filters_reach_the_scan(spark, small_dir, job, bounds):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        scans = [part.split("ReadSchema")[0] for part in plan(job(spark, small_dir)).split("PushedFilters: ")[1:]]
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert any(all(bound in scan for bound in bounds) for scan in scans)
+
+
+def test_fit_aggregates_adverts_without_sorting(spark, small_dir):
+    from lotwise.operators import recommend
+    from lotwise.plans.inputs import cleaned_adverts
+
+    text = plan(recommend.model_fit(cleaned_adverts(spark, small_dir)))
+    assert "ObjectHashAggregate" not in text
+    # Only the few rows per model and manufacturer may be sorted.
+    assert "HashAggregate(keys=[model" in text.split("FileScan")[0].rsplit("Exchange", 1)[1]

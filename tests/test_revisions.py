@@ -7,10 +7,12 @@ import io
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions.missing import apply_missing_rules
 from lotwise.operators import cleaning, revisions
+from lotwise.plans.inputs import cleaned_adverts
 from lotwise.plans.revision_jobs import (
     create_snapshot,
     merge_changes,
@@ -18,7 +20,9 @@ from lotwise.plans.revision_jobs import (
     snapshot_buckets,
     snapshot_exists,
     touched_buckets,
+    upserted_snapshot,
 )
+from lotwise.streaming.revision_stream import stream_revision_upsert
 from tests.helpers import raw_listings
 from tests.helpers import revisions as feed
 
@@ -82,6 +86,37 @@ def test_in_place_merge_is_order_independent_and_idempotent(spark, tmp_path):
     assert got == expected
 
 
+def test_adverts_that_arrive_later_join_the_snapshot(spark, tmp_path):
+    cleaned = cleaning.dedupe_listings(_cleaned(spark))
+    expected = sorted(map(tuple, revisions.apply_revisions(cleaned, feed(spark, CHANGES)).collect()))
+    path = str(tmp_path / "snapshot")
+    create_snapshot(spark, cleaned.where("listing_id < 1002"), path, buckets=4)
+    merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))
+    early = {row["listing_id"] for row in revisions.snapshot_view(spark.read.parquet(path)).collect()}
+    assert early == {1000}  # changes of other adverts wait
+    merge_changes(spark, path, revisions.snapshot_base(cleaned))
+    assert sorted(map(tuple, revisions.snapshot_view(spark.read.parquet(path)).collect())) == expected
+    # One file a bucket, and nothing is written when nothing is new.
+    files = sorted(spark.read.parquet(path).inputFiles())
+    assert len(files) == len({name.rsplit("/", 1)[0] for name in files})
+    merge_changes(spark, path, revisions.revision_state(feed(spark, CHANGES)))
+    merge_changes(spark, path, revisions.snapshot_base(cleaned))
+    assert sorted(spark.read.parquet(path).inputFiles()) == files
+
+
+@pytest.mark.parametrize("job", [upserted_snapshot, stream_revision_upsert])
+def test_jobs_pick_up_new_adverts_between_runs(spark, small_dir, tmp_path, job):
+    adverts, changes = (spark.read.parquet(f"{small_dir}/{name}.parquet") for name in ("vehicle_listings", "listing_revisions"))
+    changes.write.parquet(str(tmp_path / "listing_revisions.parquet"))
+    half = F.pmod(F.xxhash64("listing_id"), F.lit(2)) == 0
+    adverts.where(half).write.parquet(str(tmp_path / "vehicle_listings.parquet"))
+    first = job(spark, str(tmp_path)).count()
+    adverts.where(~half).write.mode("append").parquet(str(tmp_path / "vehicle_listings.parquet"))
+    expected = revisions.apply_revisions(cleaning.dedupe_listings(cleaned_adverts(spark, small_dir)), changes)
+    found = sorted(map(tuple, job(spark, str(tmp_path)).collect()))
+    assert first < len(found) and found == sorted(map(tuple, expected.collect()))
+
+
 def test_snapshot_bucket_count_grows_with_the_adverts():
     assert snapshot_bucket_count(0) == 16
     assert snapshot_bucket_count(64_000_000) == 16
