@@ -9,8 +9,8 @@ log-likelihoods per letter, and by the part of it that comes from words far
 likelier in toxic text, per word.  A logistic fit on labelled documents that
 the models have not seen yet turns both into a probability.
 
-Letters are 32 symbols, so a five-letter table has 2**25 entries whatever the
-corpus: that bounds what is counted per task, sent and broadcast.
+Letters are 32 symbols, so at most 2**25 sequences exist.  Tasks, the driver and the
+workers hold those that occur.
 """
 
 from __future__ import annotations
@@ -35,6 +35,8 @@ WORD_MARGIN, WORD_LIMIT = 3.0, 8.0
 EXTRA_WORDS = 20
 #: Labelled documents that the final probability is fitted on, at most on average.
 CALIBRATION_DOCUMENTS = 20_000
+#: Sequences that a task gathers before it adds up their counts.
+WAITING_ROWS = 1 << 20
 _CONTEXTS = 32 ** (ORDER - 1)
 
 #: 0: anything between words; 1 to 26: a to z; 27 to 31: bytes beyond ASCII.
@@ -99,12 +101,13 @@ def log_ratios(codes: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> tu
     return contexts, ratios.astype(np.float32)
 
 
-def evidence(texts: list[bytes], table: np.ndarray) -> np.ndarray:
+def evidence(texts: list[bytes], table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Two numbers per text: the ratio per letter, and its telling part per word."""
     found = np.zeros((len(texts), 2))
+    place, ratios = table
     for start, part in chunks(texts):
         codes, owner = sequences(part)
-        ratio = table.ravel()[codes]
+        ratio = ratios[place[codes >> 5], codes & 31]
         count = np.bincount(owner, minlength=len(part))
         found[start : start + len(part), 0] = np.bincount(owner, ratio, len(part)) / count
         # A word's letters, and the gap after it, whose ratio tells how it ends.
@@ -118,22 +121,31 @@ def evidence(texts: list[bytes], table: np.ndarray) -> np.ndarray:
     return found
 
 
+def _added(parts: list[np.ndarray]) -> np.ndarray:
+    """Rows (code, toxic, ordinary) with distinct codes in order and their counts summed."""
+    rows = np.concatenate(parts)
+    rows = rows[np.argsort(rows[:, 0], kind="stable")]
+    starts = np.flatnonzero(np.append(True, rows[1:, 0] != rows[:-1, 0])[: len(rows)])
+    sums = np.add.reduceat(rows, starts, axis=0) if len(rows) else rows
+    sums[:, 0] = rows[starts, 0]
+    return sums
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sequence counts of a task's texts by class, as rows of one context block each."""
-    counts = np.zeros((2, 32**ORDER), dtype=np.uint32)
+    """Counts by class of the sequences that a task's texts hold."""
+    total, waiting = np.zeros((0, 3), dtype=np.int64), []
     for batch in batches:
         toxic = np.array(batch.column("toxic").to_pylist(), dtype=np.int64)
         texts = utf8(batch.column("text"))
         for label in (0, 1):
             for _, part in chunks([texts[i] for i in np.flatnonzero(toxic == label)]):
                 codes, times = np.unique(sequences(part)[0], return_counts=True)
-                counts[label][codes] += times.astype(np.uint32)
-    seen = np.flatnonzero(counts[0] | counts[1])
-    for start in range(0, len(seen), 10_000):
-        some = seen[start : start + 10_000]
-        yield pa.record_batch(
-            [pa.array(some), pa.array(counts[1][some].astype(np.int64)), pa.array(counts[0][some].astype(np.int64))], names=["code", "toxic", "ordinary"]
-        )
+                waiting.append(np.stack([codes, times * label, times * (1 - label)], axis=1))
+                if sum(map(len, waiting)) > max(len(total), WAITING_ROWS):
+                    total, waiting = _added([total, *waiting]), []
+    total = _added([total, *waiting])
+    for start in range(0, len(total), 10_000):
+        yield pa.record_batch([pa.array(x) for x in total[start : start + 10_000].T], names=["code", "toxic", "ordinary"])
 
 
 @dataclass
@@ -141,16 +153,17 @@ class ToxicityModel:
     """Ratios by context, sent to every worker once, and the final logistic fit."""
 
     ratios: object
-    weights: tuple[float, float, float] = (-4.0, 0.0, 60.0)
+    weights: tuple[float, float, float] = (-4.0, 10.0, 60.0)
 
-    def table(self) -> np.ndarray:
-        """Ratios by context and letter, built once per worker."""
+    def table(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row of each context, and ratios by row and letter; built once per worker."""
         contexts, rows = self.ratios.value
         if _tables.get("of") != id(contexts):
             _tables.clear()
-            table = np.zeros((_CONTEXTS, 32), dtype=np.float32)
-            table[contexts] = rows
-            _tables.update(of=id(contexts), held=contexts, table=table)
+            place = np.zeros(_CONTEXTS, dtype=np.int32)
+            place[contexts] = np.arange(1, len(contexts) + 1)
+            # The models agree on what follows an unseen context: row 0.
+            _tables.update(of=id(contexts), held=contexts, table=(place, np.concatenate([np.zeros((1, 32), np.float32), rows])))
         return _tables["table"]
 
     def probabilities(self, texts: list[bytes]) -> np.ndarray:
@@ -188,10 +201,12 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = CALIBRATION_DOC
     """
     marks = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     share = min(1 / 3, sample / max(1, marks.count()))
-    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000)
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < int(share * (1 << 40))
     join = lambda rows, marked: rows.select("doc_id", "text").join(marked, "doc_id").select("text", F.col("toxic").cast("int"))
     # About ``sample`` rows, so their texts need no shuffle.
     few = F.broadcast(marks.where(drawn))
+    # The other texts meet their labels in a shuffle at every size of the table.
+    many = marks.where(~drawn).hint("merge")
 
     def counts(chosen: Column, marked: DataFrame) -> pd.DataFrame:
         counted = join(documents.where(chosen), marked).mapInArrow(_count, "code long, toxic long, ordinary long")
@@ -202,7 +217,7 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = CALIBRATION_DOC
         ratios = log_ratios(*(x.to_numpy(dtype=np.int64) for x in (counted.index, counted["toxic"], counted["ordinary"])))
         return ToxicityModel(documents.sparkSession.sparkContext.broadcast(ratios))
 
-    others, rest = counts(~drawn, marks.where(~drawn)), counts(drawn, few)
+    others, rest = counts(~drawn, many), counts(drawn, few)
     model = model_of(others)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +235,8 @@ def train(documents: DataFrame, labels: DataFrame, sample: int = CALIBRATION_DOC
 def score_documents(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """``documents`` with a ``toxicity`` column: the probability from its whole ``text``.
 
-    Only the text decides; a null text counts as empty.  An existing column of
-    that name is replaced.
+    Only the text decides; a null text counts as empty, and repeated rows score
+    alike.  An existing column of that name is replaced.  An empty table stays empty.
     """
     score = lambda batch: [pa.array(model.probabilities(utf8(batch.column("text"))), pa.float64())]
     return computed(documents, [], "toxicity double", score)

@@ -84,8 +84,46 @@ def test_every_labelled_text_is_counted(spark, sample):
         assert np.isin(toxicity.sequences([text.encode()])[0] >> 5, contexts).all()
 
 
+def plain_probability(letters: tuple[int, ...], counts: dict[tuple, int], grams: set[tuple]) -> float:
+    """Interpolated Kneser-Ney: ``counts`` for the whole sequence, distinct longer ones of ``grams`` below."""
+    if not letters:
+        return 1 / 32
+    followers = {gram: times for gram, times in counts.items() if gram[:-1] == letters[:-1]}
+    shorter = Counter(gram[-len(letters) + 1 :] for gram in {gram[-len(letters) :] for gram in grams}) if len(letters) > 1 else {}
+    backoff = plain_probability(letters[1:], shorter, grams)
+    if not followers:
+        return backoff
+    left = toxicity.DISCOUNT * len(followers) / sum(followers.values())
+    return max(followers.get(letters, 0) - toxicity.DISCOUNT, 0) / sum(followers.values()) + left * backoff
+
+
+def test_ratios_are_those_of_plain_kneser_ney_models():
+    letters = lambda code: tuple(int(code) >> (5 * back) & 31 for back in range(toxicity.ORDER - 1, -1, -1))
+    seen = [Counter(map(letters, toxicity.sequences([text])[0])) for text in (b"the cat sat on the mat", b"the cot sat, the hat sits")]
+    codes = np.unique(toxicity.sequences([b"the cat sat on the mat", b"the cot sat, the hat sits"])[0])
+    counts = [np.array([of[letters(code)] for code in codes]) for of in seen]
+    contexts, ratios = toxicity.log_ratios(codes, *counts)
+    grams = set(map(letters, codes))
+    for row in range(0, len(contexts), 5):
+        for letter in (0, 1, 20):
+            whole = (*letters(contexts[row])[1:], letter)
+            toxic, ordinary = (plain_probability(whole, of, grams) for of in seen)
+            assert ratios[row, letter] == pytest.approx(np.log(toxic / ordinary), abs=1e-5)
+
+
+def test_toxicity_of_an_empty_table_and_of_repeated_rows(spark):
+    rows = made_up_texts(random.Random(2), 30)
+    frame = spark.createDataFrame([*rows, *rows[:5]], "doc_id long, text string, toxic int")
+    empty = frame.limit(0)
+    for training in (empty, frame):
+        model = toxicity.train(training.select("doc_id", "text"), training.select("doc_id", "toxic"))
+        assert toxicity.score_documents(empty, model).count() == 0
+        scored = toxicity.score_documents(frame, model).collect()
+        assert len(scored) == 35 and len(set(scored)) == 30
+
+
 def test_a_text_scores_alike_whatever_stands_before_it():
-    table = np.random.default_rng(0).standard_normal((32**4, 32)).astype(np.float32)
+    table = np.arange(32**4), np.random.default_rng(0).standard_normal((32**4, 32)).astype(np.float32)
     texts = [b"one two", b"", b"three, four!", b"\xc3\xa9t\xc3\xa9 five"]
     alone = np.concatenate([toxicity.evidence([text], table) for text in texts])
     assert np.allclose(toxicity.evidence(texts, table), alone)
