@@ -3,7 +3,7 @@
 Two documents link when the Jaccard similarity of their sets of distinct
 five-word shingles reaches a threshold.  The join indexes token combinations:
 
-1. One pass counts shingles in a fixed-size table.  It gives every shingle a
+1. One pass counts shingles in a table of fixed size.  It gives every shingle a
    place in one global order, rare ones first, and splits shingles into a rare
    and a frequent class.
 2. A document is indexed under the first shingles of that order only.  A rare
@@ -13,8 +13,9 @@ five-word shingles reaches a threshold.  The join indexes token combinations:
 3. The keys that two documents share bound their overlap, which rules out most
    pairs that have only a passage in common.
 4. What is left is verified on whole sets.  Both steps compare documents in
-   blocks of bounded size, and a block returns a spanning forest of its links
-   rather than all its pairs.
+   blocks of bounded size.  The first says which documents have a partner in a
+   block, and only these go there whole; the second returns a spanning forest of
+   a block's links rather than all its pairs.
 
 Documents with equal shingle sets are one node throughout, so exact copies cost
 nothing beyond the first pass.
@@ -40,8 +41,10 @@ THRESHOLD_PERCENT = 75
 #: More slots tell a passage that some documents share from unique wording better.
 SLOTS = 1 << 24
 _SLICES = 16
-#: Documents of one side of a verification block.
-BLOCK_DOCS = 64
+#: Level of a slot from which its shingles are of the frequent class.
+FREQUENT = 132
+#: Documents, and shingles in their sets, of one side of a verification block, on average at most.
+BLOCK_DOCS, BLOCK_SHINGLES = 512, 1 << 19
 #: Rows of (document, block) up to which they are sent to where the texts are;
 #: beyond that, texts and rows meet in a shuffle.
 SENT_ROWS = 1_000_000
@@ -82,12 +85,24 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _add_counts(key: tuple, table: pa.Table) -> pa.Table:
-    total = np.zeros(SLOTS // _SLICES, dtype=np.uint64)
-    for part in table.column("counts"):
-        total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.uint32)
-    small = np.minimum(total, 255).astype(np.uint8)
-    return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([small.tobytes()], pa.binary())})
+def _add_counts(average: float):
+    """Map the tasks' counts of a slice to its slots' levels.
+
+    Shingles share slots, so a slot's level is how far its count exceeds the
+    ``average``, in quarters of the spread that sharing alone gives it.  Levels thus keep
+    their meaning however many shingles the corpus has.  An average slot has level 32.
+    """
+
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        total = np.zeros(SLOTS // _SLICES, dtype=np.float64)
+        for part in table.column("counts"):
+            total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.uint32)
+        levels = np.clip(32 + 4 * (total - average) / max(1.0, average**0.5), 0, 255).astype(np.uint8)
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([levels.tobytes()], pa.binary())})
+
+    return run
+
+
 
 
 def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, int]:
@@ -95,7 +110,7 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent:
 
     Keys of single shingles are even, keys of pairs are odd.
 
-    ``counts`` holds the number of documents by shingle slot; a shingle whose
+    ``counts`` holds a level of frequency by shingle slot; a shingle whose
     slot holds ``frequent`` or more is of the frequent class.
 
     With n shingles, at most ``n - ceil(n * percent / 100)`` of them are absent
@@ -218,15 +233,18 @@ def may_link(rows: list[np.ndarray], sizes: np.ndarray, rests: np.ndarray, perce
     """Which pairs can still reach the threshold, given the keys that they share.
 
     Of two documents, the one whose prefix ends first has all its common prefix
-    shingles among the shared keys, so their overlap is at most that many plus
-    its shingles beyond the prefix.  A shared key of frequent shingles decides
-    nothing, and such a pair stays.
+    shingles among the shared single keys, so their overlap is at most that many plus
+    its shingles beyond the prefix.  A document with keys of frequent pairs has
+    all its rare shingles in the prefix, so it never ends before one without.
     """
     single = common_counts([x[x & np.uint64(1) == 0] for x in rows])
     paired = common_counts([x[x & np.uint64(1) == 1] for x in rows])
-    overlap = single + np.maximum(rests[:, None], rests[None, :])
-    enough = (100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :])
-    return (paired > 0) | (enough & (single > 0))
+    whole = np.array([bool((x & np.uint64(1)).any()) for x in rows])
+    left, right = np.broadcast_arrays(rests[:, None], rests[None, :])
+    beyond = np.where(whole[:, None] & whole[None, :], np.minimum(left, right), np.maximum(left, right))
+    beyond = np.where(whole[:, None] & ~whole[None, :], right, np.where(~whole[:, None] & whole[None, :], left, beyond))
+    overlap = np.minimum(single + beyond, np.minimum(sizes[:, None], sizes[None, :]))
+    return (single + paired > 0) & ((100 + percent) * overlap >= percent * (sizes[:, None] + sizes[None, :]))
 
 
 def similar(rows: list[np.ndarray], sizes: np.ndarray, rests: np.ndarray, percent: int) -> np.ndarray:
@@ -239,65 +257,75 @@ def _tokens(value: bytes | list[int]) -> np.ndarray:
     return np.frombuffer(value, np.uint64) if isinstance(value, bytes) else np.array(value, dtype=np.int64).view(np.uint64)
 
 
-def _forest(test, percent: int):
-    """Map rows (block, side, node, size, rest, tokens), sorted by block, to links.
+def _by_block(test, percent: int, names: list[str], found):
+    """Map rows (block, side, node, size, rest, tokens), sorted by block, to what ``found`` makes of each.
 
     ``test`` says which pairs of a block link.  If a block has two sides, only
-    pairs across them count.  Of the links, a spanning forest is returned.
+    pairs across them count.  ``found`` gets the block's rows and these pairs as a
+    symmetric matrix, and returns rows of integers called ``names``.
     """
 
-    def forest(rows: list[tuple]) -> list[tuple[int, int]]:
+    def tested(rows: list[tuple]) -> list[tuple]:
         rows = list({row[2]: row for row in rows}.values())
         if len(rows) < 2:
             return []
         side = np.array([row[1] for row in rows])
         sizes, rests = (np.array([row[i] for row in rows], dtype=np.float64) for i in (3, 4))
-        linked = np.triu(test([_tokens(row[5]) for row in rows], sizes, rests, percent), 1)
+        linked = test([_tokens(row[5]) for row in rows], sizes, rests, percent)
+        np.fill_diagonal(linked, False)
         if side.any():
             linked &= side[:, None] != side[None, :]
-        root = list(range(len(rows)))
+        return found(rows, linked)
 
-        def find(x: int) -> int:
-            while root[x] != x:
-                root[x] = root[root[x]]
-                x = root[x]
-            return x
-
-        kept = []
-        for a, b in zip(*(x.tolist() for x in np.nonzero(linked))):
-            ra, rb = find(a), find(b)
-            if ra != rb:
-                root[ra] = rb
-                kept.append((rows[a][2], rows[b][2]))
-        return kept
-
-    def batch_of(links: list[tuple[int, int]]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], names=["a", "b"])
+    def batch_of(results: list[tuple]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array([x[i] for x in results], pa.int64()) for i in range(len(names))], names=names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         for batch in batches:
-            links: list[tuple[int, int]] = []
+            results: list[tuple] = []
             for row in zip(*(batch.column(name).to_pylist() for name in ("block", "side", "node", "size", "rest", "tokens"))):
                 if rows and rows[0][0] != row[0]:
-                    links += forest(rows)
+                    results += tested(rows)
                     rows = []
                 rows.append(row)
-            yield batch_of(links)
+            yield batch_of(results)
         if rows:
-            yield batch_of(forest(rows))
+            yield batch_of(tested(rows))
 
     return run
 
 
-def _links(rows: DataFrame, test, percent: int) -> DataFrame:
-    """A spanning forest (a, b) of each block's links, computed once."""
-    return stored(rows.repartition("block").sortWithinPartitions("block").mapInArrow(_forest(test, percent), "a long, b long"))
+def _with_partner(rows: list[tuple], linked: np.ndarray) -> list[tuple]:
+    """The rows (block, side, node) that link with another one of their block."""
+    return [rows[i][:3] for i in np.flatnonzero(linked.any(axis=1))]
+
+
+def _forest(rows: list[tuple], linked: np.ndarray) -> list[tuple]:
+    """A spanning forest (a, b) of a block's links."""
+    new, kept = np.ones(len(rows), dtype=bool), []
+    for start in range(len(rows)):
+        waiting = [start] if new[start] else []
+        new[start] = False
+        while waiting:
+            at = waiting.pop()
+            reached = np.flatnonzero(linked[at] & new)
+            new[reached] = False
+            kept += [(rows[at][2], rows[x][2]) for x in reached]
+            waiting += reached.tolist()
+    return kept
+
+
+def _tested(rows: DataFrame, test, percent: int, names: list[str], found) -> DataFrame:
+    """The results of :func:`_by_block` over all blocks, computed once."""
+    schema = ", ".join(f"{name} long" for name in names)
+    return stored(rows.repartition("block").sortWithinPartitions("block").mapInArrow(_by_block(test, percent, names, found), schema))
 
 
 def _parts(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (node, pivot) with the even ``part`` of their pivot that each is in."""
-    sizes = nodes.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_DOCS).cast("int").alias("parts"))
+    """``nodes`` (node, pivot, size) with the even ``part`` of their pivot that each is in."""
+    full = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)
+    sizes = nodes.groupBy("pivot").agg(F.ceil(full).cast("int").alias("parts"))
     return stored(nodes.join(sizes, "pivot").select("node", "pivot", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
 
 
@@ -366,17 +394,18 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     scanned = stored(texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(_scan, "doc_id long, text_key long, set_key long, n_shingles long, slice int, counts binary"))
     rows = scanned.where("slice is null").select("doc_id", "text_key", "set_key", "n_shingles")
-    parts = scanned.where("slice is not null").select("slice", "counts").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary").collect()
+    average = (rows.agg(F.sum("n_shingles")).first()[0] or 0) / SLOTS
+    counted = scanned.where("slice is not null").select("slice", "counts").groupBy("slice")
+    parts = counted.applyInArrow(_add_counts(average), "slice int, counts binary").collect()
     table = np.zeros(SLOTS, dtype=np.uint8)
     for part in parts:
         width = SLOTS // _SLICES
         table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint8)
-    frequent = min(255, int(50 + 4 * table.mean()))
     counts = spark.sparkContext.broadcast(table.tobytes())
     del parts, table
 
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = texts.select("text").mapInArrow(_index(counts, frequent, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")
+    entries = texts.select("text").mapInArrow(_index(counts, FREQUENT, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")
     shared = stored(entries.groupBy("bucket").applyInArrow(_shared_keys, "key long, node long, pivot long, size int, rest int"))
 
     # A document joins the smallest pivot that it meets. The keys of a pivot's
@@ -385,24 +414,23 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
         F.min("pivot").alias("pivot"), F.first("size").alias("size"), F.first("rest").alias("rest"), F.collect_list("key").alias("keys")
     )
     keys = stored(keys)
-    nodes = _parts(keys.select("node", "pivot"))
+    nodes = _parts(keys.select("node", "pivot", "size"))
     met = shared.select("key", "node").join(nodes, "node").select("key", F.col("pivot").alias("a"), F.col("parts").alias("a_parts")).distinct()
     pivots = met.join(met.select("key", F.col("a").alias("b"), F.col("a_parts").alias("b_parts")), "key").where("a < b").drop("key").distinct()
     members = _blocks_within(nodes).union(_blocks_across(nodes, pivots))
     rows_of_keys = members.join(keys, "node").select("block", "side", "node", "size", "rest", F.col("keys").alias("tokens"))
-    hopeful = connected_components(_links(rows_of_keys, may_link, percent))
+    hopeful = _tested(rows_of_keys, may_link, percent, ["block", "side", "node"], _with_partner)
 
-    # Groups of documents that can still link are verified on their whole sets.
-    members = _blocks_within(_parts(hopeful.select("node", F.col("component").alias("pivot"))))
+    # Documents are verified on their whole sets, in the blocks where they can still link.
     keepers = rows.groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
-    wanted = keepers.join(members, F.col("set_key") == F.col("node")).groupBy("doc_id", "node").agg(F.collect_list(F.struct("block", "side")).alias("blocks"))
+    wanted = keepers.join(hopeful, F.col("set_key") == F.col("node")).groupBy("doc_id", "node").agg(F.collect_list(F.struct("block", "side")).alias("blocks"))
     wanted = stored(wanted)
     few = wanted.agg(F.sum(F.size("blocks"))).first()[0] or 0
     # A text is hashed once, however many blocks its set goes to.
     sets = texts.join(F.broadcast(wanted) if few <= SENT_ROWS else wanted, "doc_id").select("blocks", "node", "text")
-    sets = sets.mapInArrow(_sets_of_nodes, "blocks array<struct<block:long,side:int>>, node long, size int, tokens binary").where("tokens is not null")
+    sets = sets.mapInArrow(_sets_of_nodes, "blocks array<struct<block:long,side:long>>, node long, size int, tokens binary").where("tokens is not null")
     sets = sets.select(F.inline("blocks"), "node", "size", F.col("size").alias("rest"), "tokens")
-    links = _links(sets, similar, percent)
+    links = _tested(sets, similar, percent, ["a", "b"], _forest)
 
     group = connected_components(links).withColumnRenamed("node", "set_key")
     named = keepers.join(group, "set_key", "left").select("set_key", "doc_id", F.coalesce("component", "set_key").alias("component"))
