@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from lotwise.operators import contacts
 from lotwise.session import table_path
-from lotwise.sources.tables import read_contacts
+from lotwise.sources import versions
+from lotwise.sources.tables import read_contacts, table_location
 
 
 def form_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,38 +25,55 @@ SUCCESS_FORM_INPUTS_SQL = """SELECT customer_id, coalesce(nr_employed, 0.0) AS n
 FROM campaign_contacts"""
 
 
-def train_and_save(spark: SparkSession, data_dir: str) -> tuple[PipelineModel | None, DataFrame]:
-    """Train the success model on called contacts, save it, return it and the inputs."""
-    inputs = contacts.labelled_inputs(read_contacts(spark, data_dir))
-    model = contacts.train_success_model(inputs)
+def _model_root(spark: SparkSession, data_dir: str) -> str:
+    return table_path(spark, data_dir, "contact_success_model")
+
+
+def _contacts_state(spark: SparkSession, data_dir: str) -> str:
+    return versions.state_of(spark, table_location(spark, data_dir, "campaign_contacts"))
+
+
+def load_success_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The published success model of the contacts as they are now, or None."""
+    folder = versions.latest(spark, _model_root(spark, data_dir), _contacts_state(spark, data_dir))
+    return None if folder is None else PipelineModel.load(f"{folder}/model")
+
+
+def train_and_publish(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """Train the success model on called contacts and publish it as a new version.
+
+    Nothing is published unless both call results occur.
+    """
+    state = _contacts_state(spark, data_dir)
+    model = contacts.train_success_model(contacts.labelled_inputs(read_contacts(spark, data_dir)))
     if model is not None:
-        model.write().overwrite().save(table_path(spark, data_dir, "contact_success_model"))
-    return model, inputs
+        folder = versions.new_version(_model_root(spark, data_dir))
+        model.save(f"{folder}/model")
+        versions.publish(spark, folder, state)
+    return model
 
 
-def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the success model; return its terms and weights."""
-    model, _ = train_and_save(spark, data_dir)
-    terms = [] if model is None else contacts.model_coefficients(load_success_model(spark, data_dir))
-    return spark.createDataFrame(terms, "term string, weight double")
+def current_success_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:
+    """The published model; it is trained first if the contacts changed since, or none exists."""
+    return load_success_model(spark, data_dir) or train_and_publish(spark, data_dir)
 
 
-def load_success_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The saved success model of ``data_dir``."""
-    return PipelineModel.load(table_path(spark, data_dir, "contact_success_model"))
+def success_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and publish the success model; return its terms and weights as saved."""
+    trained = train_and_publish(spark, data_dir)
+    terms = [] if trained is None else contacts.model_coefficients(load_success_model(spark, data_dir))
+    return spark.createDataFrame(terms, "term string, weight double")
 
 
 def success_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Probability that a call succeeds, for every contact."""
-    model, inputs = train_and_save(spark, data_dir)
-    return contacts.score_contacts(model, inputs)
+    """Probability that a call succeeds, for every contact, by the published model."""
+    inputs = contacts.labelled_inputs(read_contacts(spark, data_dir))
+    return contacts.score_contacts(current_success_model(spark, data_dir), inputs)
 
 
 def contacts_to_call(spark: SparkSession, data_dir: str) -> DataFrame:
     """All contacts still to be called, ranked by the probability that the call succeeds."""
-    model, _ = train_and_save(spark, data_dir)
-    saved = None if model is None else load_success_model(spark, data_dir)
-    return contacts.call_list(saved, read_contacts(spark, data_dir))
+    return contacts.call_list(current_success_model(spark, data_dir), read_contacts(spark, data_dir))
 
 
 def uncalled_contacts_page(spark: SparkSession, data_dir: str, page: int = 0, size: int = 250) -> DataFrame:

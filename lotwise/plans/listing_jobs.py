@@ -14,7 +14,7 @@ from lotwise.functions.encoding import SIZE_LEVELS, TITLE_STATUS_LEVELS, ordinal
 from lotwise.operators import browse, cleaning
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts, model_years, trend_view
 from lotwise.session import table_path
-from lotwise.sources import delimited, sinks
+from lotwise.sources import delimited, sinks, versions
 from lotwise.sources.tables import read_listings, read_raw_listings
 
 GRID_COLUMNS = ("listing_id", "manufacturer", "model", "price", "year", "state", "posting_date")
@@ -37,7 +37,7 @@ def ingested_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Written as a table (a rerun replaces it) and returned as stored.
     """
-    return sinks.write_and_read(read_listings(spark, data_dir), table_path(spark, data_dir, "listings"))
+    return versions.replace_table(read_listings(spark, data_dir), table_path(spark, data_dir, "listings"))
 
 
 LISTINGS_INGEST_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM ingested"
@@ -49,9 +49,10 @@ def csv_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     The copy is what CSV consumers of the scraper's data receive; reading it
     through the CSV source gives exactly the ingested adverts.
     """
-    path = table_path(spark, data_dir, "vehicle_listings_csv")
-    delimited.write_csv_table(read_raw_listings(spark, data_dir), path)
-    return delimited.read_listings_csv(spark, path)
+    folder = versions.new_version(table_path(spark, data_dir, "vehicle_listings_csv"))
+    delimited.write_csv_table(read_raw_listings(spark, data_dir), f"{folder}/csv")
+    versions.publish(spark, folder)
+    return delimited.read_listings_csv(spark, f"{folder}/csv")
 
 
 def cleaned_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ YEAR_WINDOW_FILTER_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT * FROM cleaned WHER
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The adverts cleaning drops, with the reason, written as a quarantine table."""
     rejects = cleaning.cleaning_rejects(read_listings(spark, data_dir))
-    return sinks.write_and_read(rejects, table_path(spark, data_dir, "cleaning_rejects"))
+    return versions.replace_table(rejects, table_path(spark, data_dir, "cleaning_rejects"))
 
 
 CLEANING_REJECTS_SQL = (
@@ -95,7 +96,7 @@ def processed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     # Few files a year; a year with many adverts is still split over tasks.
     cleaned = cleaned_adverts(spark, data_dir).hint("rebalance", F.col("posting_year"))
-    return sinks.write_and_read(
+    return versions.replace_table(
         cleaned, table_path(spark, data_dir, "processed_snapshot"), partition_by=["posting_year"]
     )
 
@@ -103,7 +104,7 @@ def processed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per advert id, written as a table that a rerun replaces."""
     unique = cleaning.dedupe_listings(read_listings(spark, data_dir))
-    return sinks.write_and_read(unique, table_path(spark, data_dir, "unique_listings"))
+    return versions.replace_table(unique, table_path(spark, data_dir, "unique_listings"))
 
 
 DEDUPE_LISTINGS_SQL = CLEANED_LISTINGS_WITH_SQL + "SELECT DISTINCT ON (listing_id) * FROM ingested"
@@ -116,9 +117,10 @@ def exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
     advert id taken from the record itself.
     """
     records = sinks.json_records(cleaned_adverts(spark, data_dir))
-    path = table_path(spark, data_dir, "records_json")
-    sinks.write_json_lines(records, path)
-    lines = spark.read.text(path)
+    folder = versions.new_version(table_path(spark, data_dir, "records_json"))
+    sinks.write_json_lines(records, f"{folder}/json")
+    versions.publish(spark, folder)
+    lines = spark.read.text(f"{folder}/json")
     return lines.select(
         F.get_json_object("value", "$.listing_id").cast("bigint").alias("listing_id"),
         F.col("value").alias("record"),

@@ -25,7 +25,7 @@ from lotwise.operators import revisions
 from lotwise.operators.cleaning import dedupe_listings, price_rule
 from lotwise.plans.inputs import CLEANED_LISTINGS_WITH_SQL, cleaned_adverts
 from lotwise.session import output_root, path_exists, table_path
-from lotwise.sources import sinks
+from lotwise.sources import versions
 from lotwise.sources.tables import read_listings, read_raw_listings, read_regions, read_revisions
 
 # Fewest buckets of a snapshot, and the rows one bucket holds before another
@@ -77,8 +77,8 @@ FROM joined GROUP BY model"""
 
 def listing_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and status history of every advert, written as a table that a rerun replaces."""
-    versions = history.listing_history(read_listings(spark, data_dir), read_revisions(spark, data_dir))
-    return sinks.write_and_read(versions, table_path(spark, data_dir, "listing_history"))
+    spans = history.listing_history(read_listings(spark, data_dir), read_revisions(spark, data_dir))
+    return versions.replace_table(spans, table_path(spark, data_dir, "listing_history"))
 
 
 LISTING_HISTORY_WITH_SQL = (
@@ -270,7 +270,7 @@ def region_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = region_ops.listing_region_validation(
         read_listings(spark, data_dir), read_regions(spark, data_dir)
     )
-    return sinks.write_and_read(report, table_path(spark, data_dir, "region_validation"))
+    return versions.replace_table(report, table_path(spark, data_dir, "region_validation"))
 
 
 LISTING_REGION_VALIDATION_SQL = (

@@ -52,12 +52,12 @@ def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV at ``path`` with a header, replacing earlier files.
+    """Write ``df`` as CSV with a header into the new folder ``path``.
 
     Whitespace around values is kept, so text reads back unchanged.
     """
     (
-        df.write.mode("overwrite")
+        df.write
         .options(**_COMMON_OPTIONS)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")

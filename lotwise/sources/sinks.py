@@ -1,6 +1,7 @@
 """Writing result tables: Parquet tables, partitioned snapshots and JSON lines.
 
-Every writer replaces its target (a rerun never appends), and the readers
+Every writer needs a new folder and refuses one that exists, so nothing stored is
+ever lost; :mod:`lotwise.sources.versions` gives each run its own.  The readers
 return the rows exactly as stored, so a job's result is the table it wrote.
 """
 
@@ -14,8 +15,8 @@ from pyspark.sql import types as T
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` as Parquet at ``path``, replacing any earlier table."""
-    writer = df.write.mode("overwrite")
+    """Write ``df`` as Parquet into the new folder ``path``."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -30,15 +31,6 @@ def read_written(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_and_read(
-    df: DataFrame, path: str, partition_by: Sequence[str] = ()
-) -> DataFrame:
-    """Write ``df`` and return the stored table (this also cuts the lineage)."""
-    schema = df.schema
-    write_table(df, path, partition_by)
-    return read_written(df.sparkSession, path, schema)
-
-
 def json_records(df: DataFrame, record: str = "record") -> DataFrame:
     """One JSON object per row with every column as a key; nulls written as null.
 
@@ -53,5 +45,5 @@ def json_records(df: DataFrame, record: str = "record") -> DataFrame:
 
 
 def write_json_lines(records: DataFrame, path: str, record: str = "record") -> None:
-    """Write one record per line (JSON lines), replacing earlier files."""
-    records.select(record).write.mode("overwrite").text(path)
+    """Write one record per line (JSON lines) into the new folder ``path``."""
+    records.select(record).write.text(path)

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from lotwise.sources import sinks
 
@@ -47,9 +48,14 @@ def latest(spark: SparkSession, root: str, made_from: str | None = None) -> str
     return f"{root}/versions/{folder}" if made_from in (None, source) else None
 
 
+def new_version(root: str) -> str:
+    """A folder below ``root`` for a version to be written and then published."""
+    return f"{root}/versions/{uuid4().hex}"
+
+
 def write_version(tables: Mapping[str, DataFrame], root: str, partition_by: Mapping[str, Sequence[str]] | None = None) -> str:
     """Write ``tables`` into a new folder below ``root``, not yet published; returns the folder."""
-    folder = f"{root}/versions/{uuid4().hex}"
+    folder = new_version(root)
     for name, table in tables.items():
         sinks.write_table(table, f"{folder}/{name}", (partition_by or {}).get(name, ()))
     return folder
@@ -63,3 +69,16 @@ def publish(spark: SparkSession, folder: str, made_from: str = "") -> None:
     files, path = _hadoop(spark, f"{root}/published/{number:012d}_{name}_{made_from}")
     files.mkdirs(path.getParent())
     files.createNewFile(path)
+
+
+def replace_table(table: DataFrame, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``table`` as the newest version below ``root`` and return it as stored."""
+    folder = write_version({"table": table}, root, {"table": partition_by})
+    publish(table.sparkSession, folder)
+    return sinks.read_written(table.sparkSession, f"{folder}/table", table.schema)
+
+
+def current_table(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The table that :func:`replace_table` published last below ``root``; empty if none."""
+    folder = latest(spark, root)
+    return spark.createDataFrame([], schema) if folder is None else sinks.read_written(spark, f"{folder}/table", schema)

@@ -11,8 +11,8 @@ Sinks are idempotent so a replayed micro-batch leaves no duplicates:
   exactly-once;
 * fan-out to several tables uses ``foreachBatch`` and writes batch ``N`` to
   the folder ``batch_id=N``, overwriting it if the batch is replayed;
-* running aggregates use complete output mode and overwrite a small result
-  table each batch.
+* running aggregates use complete output mode and publish a small result table
+  each batch, while results built on the one before stay readable.
 """
 
 from __future__ import annotations
@@ -157,9 +157,9 @@ def stream_unique_listings(
     return spark.read.schema(schema).parquet(path)
 
 
-def _overwrite_each_batch(path: str):
+def _publish_each_batch(root: str):
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        versions.replace_table(batch, root)
 
     return write_batch
 
@@ -175,12 +175,9 @@ def stream_state_prices(
         .agg(F.avg("price").alias("price"), F.count(F.lit(1)).alias(COUNT))
     )
     path = table_path(spark, data_dir, "stream_state_prices")
-    sink = _overwrite_each_batch(path)
+    sink = _publish_each_batch(path)
     _run(_start(running, checkpoint_path(spark, data_dir, "stream_state_prices"), sink, mode="complete"))
-    schema = "state string, price double, listing_count bigint"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return versions.current_table(spark, path, T.StructType.fromDDL("state string, price double, listing_count bigint"))
 
 
 def stream_model_fit(
@@ -238,12 +235,9 @@ def stream_monthly_volume(
         )
     )
     path = table_path(spark, data_dir, "stream_monthly_volume")
-    sink = _overwrite_each_batch(path)
+    sink = _publish_each_batch(path)
     _run(_start(running, checkpoint_path(spark, data_dir, "stream_monthly_volume"), sink, mode="complete"))
-    schema = "posting_year int, posting_month int, listing_count bigint, late_count bigint"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return versions.current_table(spark, path, T.StructType.fromDDL("posting_year int, posting_month int, listing_count bigint, late_count bigint"))
 
 
 STREAM_MONTHLY_VOLUME_SQL = (

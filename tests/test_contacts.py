@@ -42,6 +42,28 @@ def test_model_is_saved_and_reloads(spark, small_dir):
     assert model.stages[-1].coefficients.size == 7
 
 
+def test_scoring_uses_the_published_model_until_contacts_change(spark, tmp_path):
+    # Made-up contacts whose only telling input is the employment figure.
+    def write(name: str, flipped: bool) -> None:
+        rows = [(i, 5000.0 + i, "failure", 1.0, 999, -40.0, 4.0, "mid_income", "Success" if (i > 20) != flipped else "Failure") for i in range(40)]
+        names = "customer_id nr_employed poutcome emp_var_rate pdays cons_conf_idx euribor3m job_transformed is_called".split()
+        table = pd.DataFrame(rows, columns=names).astype({"pdays": "int32"})
+        table.to_parquet(f"{tmp_path}/{name}", index=False)
+
+    write("campaign_contacts.parquet", flipped=False)
+    folder = str(tmp_path)
+    assert contact_jobs.load_success_model(spark, folder) is None
+    first = contact_jobs.current_success_model(spark, folder)
+    again = contact_jobs.current_success_model(spark, folder)
+    assert first.stages[-1].uid == again.stages[-1].uid
+    held = contact_jobs.success_scores(spark, folder)
+    (tmp_path / "campaign_contacts.parquet").rename(tmp_path / "earlier.parquet")
+    write("campaign_contacts.parquet", flipped=True)
+    newer = contact_jobs.current_success_model(spark, folder)
+    assert newer.stages[-1].coefficients[0] < 0 < first.stages[-1].coefficients[0]
+    assert held.count() == 40
+
+
 def test_form_inputs_have_no_nulls(spark, small_dir):
     inputs = contact_jobs.form_inputs(spark, small_dir).toPandas()
     assert not inputs.isna().any().any()

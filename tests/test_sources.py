@@ -10,7 +10,7 @@ import tempfile
 from pyspark.sql import types as T
 
 from lotwise.functions.missing import apply_missing_rules
-from lotwise.sources import delimited
+from lotwise.sources import delimited, versions
 from lotwise.sources.tables import RAW_LISTING_SCHEMA
 
 
@@ -65,3 +65,15 @@ def test_csv_first_column_is_the_id_whatever_its_header(spark):
     rows = delimited.read_csv_table(spark, folder, schema).collect()
     assert [r.listing_id for r in rows] == [42]
     assert rows[0].price is None
+
+
+def test_replacing_a_table_keeps_results_built_on_the_old_one(spark, tmp_path):
+    root = str(tmp_path / "table")
+    table = lambda *rows: spark.createDataFrame(list(rows), "id int, year int")
+    schema = table().schema
+    assert versions.current_table(spark, root, schema).count() == 0
+    old = versions.replace_table(table((1, 2020), (2, None)), root, ["year"])
+    new = versions.replace_table(table((3, 2021)), root, ["year"])
+    assert sorted(map(tuple, old.collect())) == [(1, 2020), (2, None)]
+    assert [tuple(row) for row in new.collect()] == [(3, 2021)]
+    assert versions.current_table(spark, root, schema).collect() == new.collect()
