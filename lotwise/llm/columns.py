@@ -5,7 +5,8 @@ from __future__ import annotations
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotwise.session import output_root
@@ -41,6 +42,12 @@ def written(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def set_aside(frame: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """``frame`` with columns called ``names`` renamed, and the columns that select it as it was."""
+    aside = {name: f"{name}_{uuid4().hex}" if name.lower() in names else name for name in frame.columns}
+    return frame.toDF(*aside.values()), [F.col(f"`{now}`").alias(name) for name, now in aside.items()]
+
+
 def computed(frame: DataFrame, drop: list[str], added: str, compute) -> DataFrame:
     """``frame`` without the columns ``drop`` and with ``added`` (a schema) from ``compute``.
 

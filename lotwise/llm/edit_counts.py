@@ -1,10 +1,9 @@
 """Token counts that follow edits without encoding a document again.
 
-A document's text is cut into segments before white space, where no token can
-cross.  Their byte lengths and token counts are the leaves of a segment tree,
+A document's text is cut into segments between an ASCII mark or letter and the
+white space after it, where no token can cross: a run of spaces stays whole.  Their byte lengths and token counts are the leaves of a segment tree,
 which is kept.  An edit re-encodes the segments that it touches, together with
-the one before if the edit removed the white space between them, and updates
-the sums on the way to the root.
+a neighbour if the edit changed the border between them, and updates the sums on the way to the root.
 """
 
 from __future__ import annotations
@@ -19,12 +18,17 @@ from pyspark.sql import functions as F
 from lotwise.llm.columns import computed, stored, utf8
 from lotwise.llm.tokens import TextEncoder, encoder
 
-#: Bytes after which a segment ends at the next white space.
+#: Bytes after which a segment ends at the next run of white space.
 SEGMENT_BYTES = 256
-_SEGMENT = re.compile(rb"(?s).{1,%d}[^\x20\x09-\x0D]*" % SEGMENT_BYTES)
+_SEGMENT = re.compile(rb"(?s).{1,%d}(?:.*?[!-~](?=[\x20\x09-\x0D])|.*)" % SEGMENT_BYTES)
 _SPACE = b" \t\n\v\f\r"
 
 
+def _is_border(text: bytes, at: int) -> bool:
+    """True where no token can cross: at either end, and before the first space of a run."""
+    return at in (0, len(text)) or (text[at] in _SPACE and b"!" <= text[at - 1 : at] <= b"~")
+
+
 class CountTree:
     """Sums of (bytes, tokens) over the segments of one text; node 1 is the root."""
 
@@ -79,10 +83,9 @@ class CountTree:
         right += int(self.sums[last + self.width, 0])
         text = text[:start] + new + text[end:]
         right += len(new) - (end - start)
-        # Without white space before it, a segment may share a token with its neighbour.
-        while left and text[left] not in _SPACE:
+        while not _is_border(text, left):
             first, left = self.find(left - 1)
-        while right < len(text) and text[right] not in _SPACE:
+        while not _is_border(text, right):
             last, size = self._next(last)
             right += size
         for segment in range(first + 1, last + 1):

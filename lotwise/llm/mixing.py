@@ -3,7 +3,7 @@
 A classifier trained on a labelled table gives every document a probability for
 each domain.  Rates, the number of times a document is to be used, are then
 fitted so that the expected tokens of each domain meet their targets, by
-projected gradient descent on the squared relative misses.  A step changes a
+projected gradient descent on the squared misses.  A step changes a
 document's rate by a weighted sum of its probabilities, so all that a step needs
 from the corpus is one total per domain, and all that it hands back is one
 number per domain: rates are an expression over the steps taken.
@@ -11,6 +11,9 @@ number per domain: rates are an expression over the steps taken.
 
 from __future__ import annotations
 
+import logging
+
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -21,9 +24,12 @@ from lotwise.llm.columns import stored
 
 #: Labelled documents that the classifier is trained on, at most on average.
 TRAINING_DOCUMENTS = 20_000
-STEPS = 40
-#: Largest relative miss of a domain's target at which the fit stops early.
+#: A fit has met its targets when no domain misses by more than this share of all tokens.
 TOLERANCE = 1e-4
+#: A fit is as close as it gets when a step lowers the squared misses by less than this share.
+LEAST_GAIN = 0.02
+#: Steps tried at once, from bold to sure: the share of the largest overlap added to each domain's own.
+CARE = (0.0, 0.001, 0.01, 0.1, 1.0)
 #: Frequent words and word endings, which tell languages apart, and marks of junk.
 _CUES = (" the ", " of ", " and ", " to ", " der ", " und ", " die ", " den ", " de ", " la ", " que ", " el ", " los ", " le ", " les ", " des ", " et ", "ñ", "ó", "é", "è", "ç", "ä", "ö", "ü", "ß", " | ", "!!", "***", "%%%")
 
@@ -88,23 +94,54 @@ def fit_rates(rows: DataFrame, targets: list[float]) -> list[list[float]]:
     """The steps to rates at which expected domain tokens meet ``targets``.
 
     ``rows`` has ``tokens`` and ``posterior`` and is read once per step, so it
-    should be stored.  ``targets`` are shares of all tokens, one per domain; the
-    whole keeps its size.  Documents of equal posterior get equal rates.  A
-    target for a domain that no document may belong to stays unmet.
+    should be stored; null tokens or posteriors weigh nothing.  ``targets`` are
+    shares of all tokens, one per domain; the whole keeps its size.  Documents of
+    equal posterior get equal rates.  Where no rates meet the targets, as for a
+    domain that no document may belong to, the fit ends once steps hardly lower the
+    squared misses, and logs a warning with what is missing.  An empty table takes
+    no steps.
+
+    Each step divides the gradient by the overlap of the domains in the documents
+    still in use, which meets the targets at once unless rates reach 0.  Some more
+    careful steps are measured in the same pass, and the best one is taken.
     """
     width = len(targets)
-    weigh = lambda rate: [F.coalesce(F.sum(F.col("tokens") * F.col("posterior")[i] * rate), F.lit(0.0)) for i in range(width)]
-    # How far a domain's tokens move when documents move by another's probability.
-    cross = [F.coalesce(F.sum(F.col("tokens") * F.col("posterior")[i] * F.col("posterior")[i]), F.lit(0.0)) for i in range(width)]
-    first = rows.agg(*weigh(F.lit(1.0)), *cross).first()
-    total = sum(first[:width])
-    goals = [total * share / sum(targets) for share in targets]
-    scale = [max(value, 1e-9 * max(total, 1)) for value in first[width:]]
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    part = [F.col("tokens") * F.col("posterior")[i] for i in range(width)]
+
+    def measure(trials: list[list[list[float]]]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each trial, expected tokens per domain and the overlap of domains in use."""
+        sums = []
+        for k in range(len(trials)):
+            rate = F.col("_rates")[k]
+            sums += [F.sum(x * rate) for x in part]
+            sums += [F.sum(F.when(rate > 0, part[i] * F.col("posterior")[j])) for i, j in pairs]
+        rated = rows.select("tokens", "posterior", F.array(*map(rate_after, trials)).alias("_rates"))
+        values = np.array([x or 0.0 for x in rated.agg(*sums).first()]).reshape(len(trials), -1)
+        measured = []
+        for found in values:
+            overlap = np.zeros((width, width))
+            for (i, j), value in zip(pairs, found[width:]):
+                overlap[i, j] = overlap[j, i] = value
+            measured.append((found[:width], overlap))
+        return measured
+
     steps: list[list[float]] = []
-    reached = list(first[:width])
-    while len(steps) < STEPS and any(abs(x - goal) > TOLERANCE * max(total, 1) for x, goal in zip(reached, goals)):
-        steps.append([(goal - x) / by if by > 1e-6 * total else 0.0 for x, goal, by in zip(reached, goals, scale)])
-        reached = list(rows.agg(*weigh(rate_after(steps))).first())
+    [(reached, overlap)] = measure([steps])
+    total = reached.sum()
+    goals = total * np.array(targets) / sum(targets)
+    miss = goals - reached
+    care = np.linalg.eigvalsh(overlap)[-1] * np.eye(width)
+    while np.abs(miss).max() > TOLERANCE * total:
+        inverses = [np.linalg.pinv(overlap + share * care, rcond=1e-9, hermitian=True) for share in CARE]
+        trials = [[*steps, (inverse @ miss).tolist()] for inverse in inverses]
+        found = measure(trials)
+        best = min(range(len(trials)), key=lambda k: np.square(goals - found[k][0]).sum())
+        left = goals - found[best][0]
+        if np.square(left).sum() > (1 - LEAST_GAIN) * np.square(miss).sum():
+            logging.getLogger(__name__).warning("no rates meet the targets; shares missing: %s", (miss / total).round(4).tolist())
+            break
+        steps, overlap, miss = trials[best], found[best][1], left
     return steps
 
 

@@ -24,18 +24,23 @@ _PROBES = ("the", "tion", "über", "été", "!!", "...", "don't end, 7up \t x")
 class TextEncoder:
     """Encodes UTF-8 texts to little-endian unsigned 32-bit token ids.
 
-    ``path`` is a ``tokenizers`` JSON file.  No special tokens are added, and
-    their strings within a text are ordinary text.
+    ``path`` is a ``tokenizers`` JSON file.  No special tokens are added.  Their
+    strings within a text become the special tokens, as the tokenizer has it, or
+    are ordinary text with ``special_as_text``.
     """
 
-    def __init__(self, path: str) -> None:
+    def __init__(self, path: str, special_as_text: bool = False) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        self._added = [token.content.encode() for token in added if not (special_as_text and token.special)]
         self._byte_level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._words = _Words(self)
         self.vocabulary = self._tokenizer.get_vocab_size()
         self._id_bytes = [number.to_bytes(4, "little") for number in range(self.vocabulary)]
         self._by_word = self._ids(_PROBES[-1]) == b"".join(map(self._ids, _PROBES[-1].split())) and self._ids(" \n") == b""
+        # Tokens that are looked for after normalising cannot be found in the raw text.
+        self._by_word = self._by_word and not any(token.normalized for token in added)
         self.plain_pieces = self._by_word and all(self._ids(x) == self._piece(x) for x in _PROBES[:-1])
 
     def _ids(self, text: str) -> bytes:
@@ -47,7 +52,7 @@ class TextEncoder:
 
     def encode(self, text: bytes) -> bytes:
         """The ids of one whole text."""
-        if not self._by_word:
+        if not self._by_word or any(token in text for token in self._added):
             return self._ids(text.decode())
         if len(self._words) > CACHED_WORDS:
             self._words.clear()

@@ -5,13 +5,15 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
 def test_unrelated_texts_with_one_id_are_both_kept(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(40))
     rows = [(1, text("a")), (1, text("b")), (1, text("b")), (2, text("a") + " end"), (3, text("c")), (3, text("c") + " end"), (None, text("d"))]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("kept_id", F.lit("own"))
     kept = sorted((row["doc_id"] or 0, row["text"][0]) for row in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect())
     assert kept == [(0, "d"), (1, "a"), (1, "b"), (3, "c")]
 

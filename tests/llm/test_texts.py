@@ -188,6 +188,26 @@ def test_rates_bring_soft_domains_to_their_targets(spark):
     assert np.allclose(reached, [0.6, 0.3, 0.1], atol=0.002) and rates.min() >= 0
 
 
+@pytest.mark.parametrize("targets, reachable", [([0.4, 0.3, 0.3], True), ([0.6, 0.4, 0.0], False)])
+def test_rates_of_strongly_overlapping_domains(spark, caplog, targets, reachable):
+    rng = np.random.default_rng(5)
+    chances, tokens = rng.dirichlet([50, 50, 50], 400), rng.integers(1, 900, 400).astype(float)
+    rows = spark.createDataFrame([(int(t), p.tolist()) for t, p in zip(tokens, chances)], "tokens long, posterior array<double>")
+    steps = mixing.fit_rates(rows, targets)
+    rates = np.array([row["rate"] for row in rows.select(mixing.rate_after(steps).alias("rate")).collect()])
+    miss = lambda rate: np.linalg.norm((chances * (tokens * rate)[:, None]).sum(axis=0) / tokens.sum() - targets)
+    assert rates.min() >= 0 and rates.max() > 0
+    assert miss(rates) < (2e-4 if reachable else miss(np.ones(400)))
+    assert ("no rates meet the targets" in caplog.text) != reachable
+
+
+def test_rates_of_an_empty_table_and_of_missing_values(spark):
+    rows = spark.createDataFrame([(None, [0.5, 0.5]), (4, None), (6, [1.0, 0.0]), (2, [0.0, 1.0])], "tokens long, posterior array<double>")
+    assert mixing.fit_rates(rows.limit(0), [0.5, 0.5]) == []
+    rates = [row["rate"] for row in rows.select(mixing.rate_after(mixing.fit_rates(rows, [0.5, 0.5])).alias("rate")).collect()]
+    assert rates[2:] == pytest.approx([4 / 6, 2.0])
+
+
 def test_domains_are_told_from_text_and_other_columns_stay(spark):
     english, german = "we saw the end of the road and went to the sea ", "wir sahen den Weg und die Stadt der Leute "
     rows = [(i, (english if i % 2 else german) * (1 + i % 5), "en" if i % 2 else "de") for i in range(60)] + [(99, None, None)]

@@ -36,7 +36,6 @@ def tokenizer() -> str:
 @pytest.fixture(scope="module")
 def plain(tokenizer):
     encoder = Tokenizer.from_file(tokenizer)
-    encoder.encode_special_tokens = True
     return lambda text: encoder.encode(text or "", add_special_tokens=False).ids
 
 
@@ -46,11 +45,12 @@ def documents(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, tokens string")
 
 
+@pytest.mark.parametrize("special_as_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_cached_words_give_the_ids_of_whole_texts(name):
+def test_cached_words_give_the_ids_of_whole_texts(name, special_as_text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
-    whole, cached = Tokenizer.from_file(path), TextEncoder(path)
-    whole.encode_special_tokens = True
+    whole, cached = Tokenizer.from_file(path), TextEncoder(path, special_as_text)
+    whole.encode_special_tokens = special_as_text
     for text in TEXTS:
         ids = np.frombuffer(cached.encode((text or "").encode()), dtype="<u4").tolist()
         assert ids == whole.encode(text or "", add_special_tokens=False).ids
@@ -127,9 +127,10 @@ def test_packing_an_empty_table(spark, tokenizer):
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer, end_id=1).count() == 0
 
 
-def test_counts_follow_random_edits(tokenizer):
-    encode, rng = TextEncoder(tokenizer), random.Random(4)
-    pieces = ["the", "thon", "né", " ", "\n", "don't", ".", "a" * 300, "x y"]
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_counts_follow_random_edits(name):
+    encode, rng = TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], name)), random.Random(4)
+    pieces = ["the", "thon", "né", " ", "\n", "   ", "\u00a0", "don't", ".", "a" * 300, "x y"]
     for _ in range(300):
         text = "".join(rng.choice(pieces) + rng.choice([" ", ""]) for _ in range(rng.randrange(300)))
         cuts = sorted(rng.sample(range(len(text) + 1), min(len(text) + 1, 8) // 2 * 2))
