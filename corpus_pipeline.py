@@ -1,8 +1,10 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, data folder) and returns the documents it keeps,
-with all their columns; the last returns the packed pieces.  :func:`run` writes
-every stage's result as Parquet and reads it back for the next.
+with all their columns, whatever their names; the last returns the packed pieces.
+A null text counts as empty, rows that repeat are judged alike, and an empty table
+stays empty.  :func:`run` writes every stage's result as Parquet and reads it back
+for the next.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import cascade, jobs, mixing, packing, shingle_join, toxicity
-from lotwise.llm.columns import read_table, stored
+from lotwise.llm.columns import read_table, set_aside, stored
 from lotwise.session import output_root
 
 #: A short document is no worse for it, so its number of words is no reason to drop it.
@@ -26,8 +28,9 @@ LANGUAGE_SHARES = {"en": 0.51, "de": 0.18, "fr": 0.17, "es": 0.14}
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose probability of being toxic is below the threshold."""
-    scored = toxicity.score_documents(docs, jobs.toxicity_model(spark, sf_dir))
-    return scored.where(F.col("toxicity") < jobs.TOXIC_FROM).select(*docs.columns)
+    plain, columns = set_aside(docs, "toxicity")
+    scored = toxicity.score_documents(plain, jobs.toxicity_model(spark, sf_dir))
+    return scored.where(F.col("toxicity") < jobs.TOXIC_FROM).select(*columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,8 +42,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """One document of each group of near duplicates: one with the smallest id."""
     kept = shingle_join.first_of_each_group(docs).toDF("kept_id", "kept_text")
     same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_text"))
-    first = docs.join(kept, same).dropDuplicates(["kept_id", "kept_text"])
-    return first.select(*docs.columns).unionByName(docs.where("doc_id is null"))
+    plain, columns = set_aside(docs, "kept_id", "kept_text")
+    first = plain.join(kept, same).dropDuplicates(["kept_id", "kept_text"])
+    return first.select(*columns).unionByName(docs.where("doc_id is null"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
