@@ -59,6 +59,21 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([shingles.sum(dtype=np.uint64) ^ mix(np.array([len(shingles)], np.uint64))[0]]))[0].astype(np.int64))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers, most of them small or alike, as compressed bytes.
+
+    Bytes of one place follow each other, so high ones, mostly zero, take hardly any room.
+    """
+    packer = zlib.compressobj(1, strategy=zlib.Z_RLE)
+    return packer.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes()) + packer.flush()
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    """The values of type ``kind`` that :func:`pack` was given."""
+    places = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(places.T).view(kind).ravel()
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its text's key, set key and size; last, the shingle counts of the task."""
     counts = np.zeros(SLOTS, dtype=np.uint32)
@@ -77,7 +92,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "text_key", "set_key", "n_shingles", "slice", "counts"],
         )
     if counts.any():
-        parts = [zlib.compress(part.tobytes(), 1) for part in np.split(counts, _SLICES)]
+        parts = [pack(part) for part in np.split(counts, _SLICES)]
         none = pa.nulls(_SLICES, pa.int64())
         yield pa.record_batch(
             [none, none, none, none, pa.array(range(_SLICES), pa.int32()), pa.array(parts, pa.binary())],
@@ -96,9 +111,9 @@ def _add_counts(average: float):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         total = np.zeros(SLOTS // _SLICES, dtype=np.float64)
         for part in table.column("counts"):
-            total += np.frombuffer(zlib.decompress(part.as_buffer()), dtype=np.uint32)
+            total += unpack(part.as_buffer(), np.uint32)
         levels = np.clip(32 + 4 * (total - average) / max(1.0, average**0.5), 0, 255).astype(np.uint8)
-        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([levels.tobytes()], pa.binary())})
+        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "counts": pa.array([pack(levels)], pa.binary())})
 
     return run
 
@@ -159,7 +174,7 @@ def _index(counts, frequent: int, percent: int, buckets: int):
     """Map texts to blocks of index entries, one row per bucket of keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.frombuffer(counts.value, dtype=np.uint8)
+        table = np.concatenate([unpack(part, np.uint8) for part in counts.value]) if counts.value else np.zeros(SLOTS, np.uint8)
         done: set[int] = set()
         for batch in batches:
             keys, owners, sizes, rests = [], [], [], []
@@ -397,12 +412,9 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     average = (rows.agg(F.sum("n_shingles")).first()[0] or 0) / SLOTS
     counted = scanned.where("slice is not null").select("slice", "counts").groupBy("slice")
     parts = counted.applyInArrow(_add_counts(average), "slice int, counts binary").collect()
-    table = np.zeros(SLOTS, dtype=np.uint8)
-    for part in parts:
-        width = SLOTS // _SLICES
-        table[part["slice"] * width : (part["slice"] + 1) * width] = np.frombuffer(part["counts"], dtype=np.uint8)
-    counts = spark.sparkContext.broadcast(table.tobytes())
-    del parts, table
+    # The table passes through here in compressed slices; the tasks unpack it.
+    counts = spark.sparkContext.broadcast([bytes(part["counts"]) for part in sorted(parts, key=lambda part: part["slice"])])
+    del parts
 
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     entries = texts.select("text").mapInArrow(_index(counts, FREQUENT, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")

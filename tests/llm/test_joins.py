@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from lotwise.llm import vector_join
+from lotwise.llm import shingle_join, vector_join
 from lotwise.llm.components import connected_components
 from lotwise.llm.shingle_join import SLOTS, index_keys, near_duplicate_groups
 from lotwise.llm.vector_join import near_vectors
@@ -85,6 +85,17 @@ def test_close_sets_share_an_index_key_however_frequent_their_shingles_are():
         assert keys[0] & keys[1]
 
 
+def test_levels_of_shingle_slots_are_sent_compressed():
+    rng = np.random.default_rng(7)
+    counts = rng.poisson(2, SLOTS // shingle_join._SLICES).astype(np.uint32)
+    counts[5] = 70_000
+    assert (shingle_join.unpack(shingle_join.pack(counts), np.uint32) == counts).all()
+    table = pa.table({"slice": [3], "counts": pa.array([shingle_join.pack(counts)], pa.binary())})
+    levels = shingle_join._add_counts(2.0)((pa.scalar(3),), table)["counts"][0].as_py()
+    assert len(levels) < 0.6 * len(counts)
+    assert shingle_join.unpack(levels, np.uint8)[5] == 255
+
+
 def test_empty_table_of_documents(spark):
     assert near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
