@@ -41,6 +41,7 @@ THRESHOLD_PERCENT = 75
 #: More slots tell a passage that some documents share from unique wording better.
 SLOTS = 1 << 24
 _SLICES = 16
+_ENTRY = ["bucket", "keys", "sets", "times", "sizes", "prefixes"]
 #: Level of a slot from which its shingles are of the frequent class.
 FREQUENT = 132
 #: Documents, and shingles in their sets, of one side of a verification block, on average at most.
@@ -118,8 +119,6 @@ def _add_counts(average: float):
     return run
 
 
-
-
 def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent: int) -> tuple[np.ndarray, int]:
     """The keys under which one document is indexed, and its shingles without a key.
 
@@ -171,13 +170,16 @@ def index_keys(shingles: np.ndarray, counts: np.ndarray, frequent: int, percent:
 
 
 def _index(counts, frequent: int, percent: int, buckets: int):
-    """Map texts to blocks of index entries, one row per bucket of keys."""
+    """Map texts to blocks of index entries, one row per bucket of keys.
+
+    A row lists its sets once each, with the number of their keys, and then all keys.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.concatenate([unpack(part, np.uint8) for part in counts.value]) if counts.value else np.zeros(SLOTS, np.uint8)
         done: set[int] = set()
         for batch in batches:
-            keys, owners, sizes, rests = [], [], [], []
+            keys, sets = [], []
             for shingles in shingle_sets(utf8(batch.column("text")), WIDTH):
                 own = set_key(shingles)
                 if own in done or not len(shingles):
@@ -187,42 +189,56 @@ def _index(counts, frequent: int, percent: int, buckets: int):
                 done.add(own)
                 found, rest = index_keys(shingles, table, frequent, percent)
                 keys.append(found)
-                owners.append(np.full(len(found), own, dtype=np.int64))
-                sizes.append(np.full(len(found), len(shingles), dtype=np.int32))
-                rests.append(np.full(len(found), rest, dtype=np.int32))
+                sets.append((own, len(shingles), rest))
             if not keys:
                 continue
-            entry = [np.concatenate(x) for x in (keys, owners, sizes, rests)]
-            bucket = (mix(entry[0]) % np.uint64(buckets)).astype(np.int64)
+            owner = np.repeat(np.arange(len(keys)), [len(x) for x in keys])
+            key = np.concatenate(keys)
+            bucket = (mix(key) % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            entry, bucket = [x[order] for x in entry], bucket[order]
+            key, owner, bucket = key[order], owner[order], bucket[order]
+            ident, size, rest = (np.array([x[i] for x in sets], dtype=kind) for i, kind in enumerate((np.int64, np.int32, np.int32)))
             cuts = np.searchsorted(bucket, np.arange(buckets + 1))
-            filled = np.flatnonzero(cuts[1:] > cuts[:-1])
-            yield pa.record_batch(
-                [pa.array(filled, pa.int32()), *(pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in filled], pa.binary()) for x in entry)],
-                names=["bucket", "keys", "sets", "sizes", "rests"],
-            )
+            rows = []
+            for at in np.flatnonzero(cuts[1:] > cuts[:-1]):
+                here = slice(cuts[at], cuts[at + 1])
+                own, times = np.unique(owner[here], return_counts=True)
+                rows.append((at, pack(key[here]), ident[own].tobytes(), pack(times.astype(np.int32)), pack(size[own]), pack(size[own] - rest[own])))
+            yield pa.record_batch([pa.array(x, kind) for x, kind in zip(zip(*rows), (pa.int32(), *[pa.binary()] * 5))], names=_ENTRY)
 
     return run
 
 
-def _shared_keys(table: pa.Table) -> pa.Table:
-    """Of one bucket's index entries, those whose key has two or more sets."""
-    key = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("keys")])
-    owner = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("sets")])
-    size, rest = (np.concatenate([np.frombuffer(x.as_buffer(), np.int32) for x in table.column(name)]) for name in ("sizes", "rests"))
-    order = np.argsort(key, kind="stable")
-    repeated = key[order][1:] == key[order][:-1]
-    order = order[np.append(repeated, False) | np.append(False, repeated)]
-    order = order[np.lexsort((owner[order], key[order]))]
-    key, owner, size, rest = key[order], owner[order], size[order], rest[order]
-    fresh = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
-    key, owner, size, rest = key[fresh], owner[fresh], size[fresh], rest[fresh]
-    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[: len(key)])
-    sizes = np.diff(np.append(starts, len(key)))
-    many = np.repeat(sizes > 1, sizes)
-    pivot = np.repeat(owner[starts], sizes)
-    return pa.table({"key": key.view(np.int64)[many], "node": owner[many], "pivot": pivot[many], "size": size[many], "rest": rest[many]})
+def _shared_keys(percent: int):
+    """Map one bucket's index entries to those whose key has two or more sets that may link.
+
+    Sets link only if the smaller has ``percent`` of the larger one's size.  Where
+    the sizes under a key leave a wider gap, it becomes two keys.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        column = lambda name, kind: [unpack(x.as_buffer(), kind) for x in table.column(name)]
+        times = np.concatenate(column("times", np.int32))
+        key = np.concatenate(column("keys", np.uint64))
+        owner = np.repeat(np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in table.column("sets")]), times)
+        size, prefix = (np.repeat(np.concatenate(column(name, np.int32)), times) for name in ("sizes", "prefixes"))
+        order = np.argsort(key, kind="stable")
+        repeated = key[order][1:] == key[order][:-1]
+        order = order[np.append(repeated, False) | np.append(False, repeated)]
+        order = order[np.lexsort((owner[order], size[order], key[order]))]
+        key, owner, size, prefix = key[order], owner[order], size[order], prefix[order]
+        fresh = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)]
+        key, owner, size, prefix = key[fresh], owner[fresh], size[fresh], prefix[fresh]
+        gap = 100 * size[:-1].astype(np.int64) < percent * size[1:].astype(np.int64)
+        starts = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | gap)[: len(key)])
+        sizes = np.diff(np.append(starts, len(key)))
+        many = np.repeat(sizes > 1, sizes)
+        pivot = np.repeat(np.minimum.reduceat(owner, starts) if len(starts) else owner, sizes)
+        # The smallest size tells the keys apart that were one; the last bit, their kind, stays.
+        key = (mix(key ^ (np.repeat(size[starts], sizes).astype(np.uint64) << np.uint64(1))) & ~np.uint64(1)) | (key & np.uint64(1))
+        return pa.table({"key": key.view(np.int64)[many], "node": owner[many], "pivot": pivot[many], "size": size[many], "rest": (size - prefix)[many]})
+
+    return run
 
 
 def common_counts(rows: list[np.ndarray]) -> np.ndarray:
@@ -338,10 +354,10 @@ def _tested(rows: DataFrame, test, percent: int, names: list[str], found) -> Dat
 
 
 def _parts(nodes: DataFrame) -> DataFrame:
-    """``nodes`` (node, pivot, size) with the even ``part`` of their pivot that each is in."""
+    """``nodes`` (node, pivot, size) with the even ``part`` of their pivot that each is in, and its ``nodes`` in all."""
     full = F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_SHINGLES)
-    sizes = nodes.groupBy("pivot").agg(F.ceil(full).cast("int").alias("parts"))
-    return stored(nodes.join(sizes, "pivot").select("node", "pivot", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
+    sizes = nodes.groupBy("pivot").agg(F.ceil(full).cast("int").alias("parts"), F.count("*").alias("nodes"))
+    return stored(nodes.join(sizes, "pivot").select("node", "pivot", "size", "nodes", "parts", F.pmod(F.xxhash64("node"), "parts").cast("int").alias("part")))
 
 
 def _each(parts: str):
@@ -358,12 +374,17 @@ def _blocks_within(nodes: DataFrame) -> DataFrame:
 
 
 def _blocks_across(nodes: DataFrame, pivots: DataFrame) -> DataFrame:
-    """The same for every two nodes of two pivots listed in ``pivots`` (a, a_parts, b, b_parts)."""
-    name = lambda a, a_part, b, b_part: F.xxhash64(a, a_part, b, b_part, F.lit("across")).alias("block")
-    left = pivots.select(F.col("a").alias("pivot"), "b", _each("b_parts")).join(nodes, "pivot")
-    right = pivots.select("a", F.col("b").alias("pivot"), _each("a_parts")).join(nodes, "pivot")
-    return left.select("node", name("pivot", "part", "b", "other"), F.lit(0).alias("side")).union(
-        right.select("node", name("a", "other", "pivot", "part"), F.lit(1).alias("side"))
+    """The same for every two nodes of two pivots listed in ``pivots`` (host, guest).
+
+    All guests of a host are dealt to blocks together.  So a large pivot that
+    meets many small ones is not copied for each of them.
+    """
+    guests = _parts(pivots.join(nodes.withColumnRenamed("pivot", "guest"), "guest").select("node", F.col("host").alias("pivot"), "size"))
+    name = lambda host_part, guest_part: F.xxhash64("pivot", host_part, guest_part, F.lit("across")).alias("block")
+    hosts = nodes.join(guests.select("pivot", F.col("parts").alias("guest_parts")).distinct(), "pivot")
+    visits = guests.join(nodes.select("pivot", F.col("parts").alias("host_parts")).distinct(), "pivot")
+    return hosts.select("node", "pivot", "part", _each("guest_parts")).select("node", name("part", "other"), F.lit(0).alias("side")).union(
+        visits.select("node", "pivot", "part", _each("host_parts")).select("node", name("other", "part"), F.lit(1).alias("side"))
     )
 
 
@@ -416,9 +437,9 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     counts = spark.sparkContext.broadcast([bytes(part["counts"]) for part in sorted(parts, key=lambda part: part["slice"])])
     del parts
 
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = texts.select("text").mapInArrow(_index(counts, FREQUENT, percent, buckets), "bucket int, keys binary, sets binary, sizes binary, rests binary")
-    shared = stored(entries.groupBy("bucket").applyInArrow(_shared_keys, "key long, node long, pivot long, size int, rest int"))
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    entries = texts.select("text").mapInArrow(_index(counts, FREQUENT, percent, buckets), "bucket int, keys binary, sets binary, times binary, sizes binary, prefixes binary")
+    shared = stored(entries.groupBy("bucket").applyInArrow(_shared_keys(percent), "key long, node long, pivot long, size int, rest int"))
 
     # A document joins the smallest pivot that it meets. The keys of a pivot's
     # documents, and of pivots that share a key, show which pairs can still link.
@@ -427,8 +448,9 @@ def _grouped(documents: DataFrame, percent: int) -> DataFrame:
     )
     keys = stored(keys)
     nodes = _parts(keys.select("node", "pivot", "size"))
-    met = shared.select("key", "node").join(nodes, "node").select("key", F.col("pivot").alias("a"), F.col("parts").alias("a_parts")).distinct()
-    pivots = met.join(met.select("key", F.col("a").alias("b"), F.col("a_parts").alias("b_parts")), "key").where("a < b").drop("key").distinct()
+    met = shared.select("key", "node").join(nodes, "node").select("key", F.struct("nodes", "pivot").alias("at")).distinct()
+    pairs = met.join(met.select("key", F.col("at").alias("other")), "key").where("at > other")
+    pivots = pairs.select(F.col("at.pivot").alias("host"), F.col("other.pivot").alias("guest")).distinct()
     members = _blocks_within(nodes).union(_blocks_across(nodes, pivots))
     rows_of_keys = members.join(keys, "node").select("block", "side", "node", "size", "rest", F.col("keys").alias("tokens"))
     hopeful = _tested(rows_of_keys, may_link, percent, ["block", "side", "node"], _with_partner)

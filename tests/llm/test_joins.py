@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -85,6 +86,37 @@ def test_close_sets_share_an_index_key_however_frequent_their_shingles_are():
         assert keys[0] & keys[1]
 
 
+def test_index_entries_take_little_more_than_their_keys():
+    rng = random.Random(6)
+    texts = pa.array([" ".join(f"w{rng.randrange(10**6)}" for _ in range(400)) for _ in range(200)])
+    slices = SimpleNamespace(value=[shingle_join.pack(np.zeros(SLOTS, dtype=np.uint8))])
+    batches = list(shingle_join._index(slices, 132, 75, 50)(iter([pa.record_batch([texts], names=["text"])])))
+    keys = sum(len(index_keys(x, np.zeros(SLOTS, dtype=np.uint8), 132, 75)[0]) for x in shingle_sets([t.encode() for t in texts.to_pylist()]))
+    assert keys > 19_000
+    assert sum(batch.nbytes for batch in batches) < 18 * keys
+
+
+def test_sets_of_unlike_size_do_not_meet_under_a_key(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    texts = [passage, passage + " end", " ".join([passage] + [f"w{i}" for i in range(400)])]
+    batch = pa.record_batch([pa.array(texts)], names=["text"])
+    slices = SimpleNamespace(value=[shingle_join.pack(np.zeros(SLOTS, dtype=np.uint8))])
+    entries = pa.Table.from_batches(shingle_join._index(slices, 132, 1, 1)(iter([batch])))
+    nodes = lambda percent: set(shingle_join._shared_keys(percent)(entries)["node"].to_pylist())
+    assert (len(nodes(1)), len(nodes(75))) == (3, 2)
+
+
+def test_a_large_group_is_not_copied_for_every_small_one_it_meets(spark):
+    rows = [(i, 0, 10) for i in range(300)] + [(1000 + i, 1000 + i, 10) for i in range(100)]
+    nodes = shingle_join._parts(spark.createDataFrame(rows, "node long, pivot long, size int"))
+    pivots = spark.createDataFrame([(0, 1000 + i) for i in range(100)], "host long, guest long")
+    blocks = shingle_join._blocks_across(nodes, pivots).collect()
+    assert len(blocks) == 400
+    places = {side: {(row["node"], row["block"]) for row in blocks if row["side"] == side} for side in (0, 1)}
+    met = {(a, b) for a, at in places[0] for b, to in places[1] if at == to}
+    assert met == {(a, 1000 + b) for a in range(300) for b in range(100)}
+
+
 def test_levels_of_shingle_slots_are_sent_compressed():
     rng = np.random.default_rng(7)
     counts = rng.poisson(2, SLOTS // shingle_join._SLICES).astype(np.uint32)
