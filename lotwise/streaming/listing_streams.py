@@ -87,19 +87,13 @@ def stream_cleaned_listings(
     clean_path = table_path(spark, data_dir, "stream_cleaned_listings")
     reject_path = table_path(spark, data_dir, "stream_cleaning_rejects")
 
+    # Each write scans the batch's files. Kept in memory, a large row group would be
+    # one block of more than twice its stored size, which one task has to read.
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            cleaning.clean_listings(batch).write.mode("overwrite").parquet(
-                f"{clean_path}/batch_id={batch_id}"
-            )
-            cleaning.cleaning_rejects(batch).write.mode("overwrite").parquet(
-                f"{reject_path}/batch_id={batch_id}"
-            )
-        finally:
-            batch.unpersist()
+        cleaning.clean_listings(batch, drops=()).write.mode("overwrite").parquet(f"{clean_path}/batch_id={batch_id}")
+        cleaning.cleaning_rejects(batch).write.mode("overwrite").parquet(f"{reject_path}/batch_id={batch_id}")
 
-    stream = advert_stream(spark, data_dir, max_files_per_trigger)
+    stream = cleaning.drop_columns(advert_stream(spark, data_dir, max_files_per_trigger), cleaning.UNUSED_COLUMNS)
     _run(_start(stream, checkpoint_path(spark, data_dir, "stream_cleaned_listings"), write_batch))
     return _read_batches(spark, clean_path, cleaned_schema(spark))
 

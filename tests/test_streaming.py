@@ -83,6 +83,20 @@ def test_stream_quarantine_resumes_without_repeats(spark, small_dir, tmp_path):
     assert_same_rows(again, batch)
 
 
+def test_cleaning_stream_does_not_hold_its_batch_in_memory(spark, small_dir, tmp_path, monkeypatch):
+    levels, rejects = [], listing_streams.cleaning.cleaning_rejects
+
+    def watched(batch):
+        levels.append(batch.storageLevel)
+        return rejects(batch)
+
+    monkeypatch.setattr(listing_streams.cleaning, "cleaning_rejects", watched)
+    data_dir = str(tmp_path / "data")
+    _stage(small_dir, data_dir, 2, 0, 2)
+    listing_streams.stream_quarantined_listings(spark, data_dir)
+    assert [level.useMemory or level.useDisk for level in levels] == [False]
+
+
 def test_revision_stream_equals_batch_merge(spark, small_dir, tmp_path):
     data_dir = str(tmp_path / "data")
     parts = 5
